@@ -30,7 +30,7 @@ def element_count(c: str) -> str:
 def flat_ids(c: str) -> str:
     return (
         f"(CASE WHEN {is_array(c)} AND json_array_length({c}) > 0 "
-        f"THEN array_to_string(list_transform({elements(c)}, x -> coalesce(x, 'None')), ',') "
+        f"THEN array_to_string(list_transform({elements(c)}, lambda x: coalesce(x, 'None')), ',') "
         f"ELSE {c} END)"
     )
 
