@@ -41,3 +41,15 @@ def id_list(c: str) -> str:
 
 def year_prefix(c: str) -> str:
     return f"substring({c}, 1, 4)"
+
+
+def value_list(c: str) -> str:
+    scalars = (
+        f"list_transform(list_filter(json_extract({c}, '$[*]'), "
+        "lambda x: json_type(x) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')), "
+        "lambda x: json_extract_string(x, '$'))"
+    )
+    return (
+        f"list_filter(CASE WHEN {is_array(c)} THEN {scalars} ELSE [{c}] END, "
+        "lambda x: x IS NOT NULL AND x <> '')"
+    )
