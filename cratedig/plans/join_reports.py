@@ -22,14 +22,10 @@ from pyspark.sql import functions as F
 
 from cratedig.operators.multivalue import unnest_ids
 from cratedig.operators.relational import not_blank, top_k
-from cratedig.operators.sampling import uniform_sample
-from cratedig.operators.synopsis import join_synopsis, sample_size
 from cratedig.plans import reference_sql as rs
-from cratedig.schemas import ARTIST_ID, ARTIST_NAME, COUNTRY, GENRE, GROUPS, RELEASE_COLUMNS, RELEASE_ID
-from cratedig.sources.kept import keep
-from cratedig.sources.tables import ROW_ID_COLUMNS, read_artists, read_releases, read_releases_with_position
-
-DEFAULT_SEED = 42
+from cratedig.plans.sampling_jobs import sample_and_synopsis
+from cratedig.schemas import ARTIST_ID, ARTIST_NAME, COUNTRY, GENRE, GROUPS, RELEASE_ID
+from cratedig.sources.tables import read_artists, read_releases
 
 
 def genre_artist(releases: DataFrame, artists: DataFrame, k: int = 20) -> DataFrame:
@@ -95,23 +91,6 @@ def artist_groups(releases: DataFrame, artists: DataFrame, k: int = 10) -> DataF
     return top_k(counts, "total_releases", [ARTIST_NAME, "cnt_groups"], k)
 
 
-def draw_release_sample(spark: SparkSession, data_dir: str, k: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A uniform sample of exactly min(k, n) release rows (default k = floor(n / 100)), not yet kept."""
-    releases = read_releases_with_position(spark, data_dir)
-    if k is None:
-        k = sample_size(releases.count())
-    return uniform_sample(releases, k, seed, ROW_ID_COLUMNS).select(*RELEASE_COLUMNS)
-
-
-def sample_and_synopsis(
-    spark: SparkSession, data_dir: str, k: int | None = None, seed: int = DEFAULT_SEED
-) -> tuple[DataFrame, DataFrame]:
-    """Draw and keep a release sample, then build and keep its artist synopsis."""
-    sample = keep(spark, draw_release_sample(spark, data_dir, k, seed), "release-sample")
-    synopsis = keep(spark, join_synopsis(sample, ARTIST_ID, read_artists(spark, data_dir), ARTIST_ID), "artist-synopsis")
-    return sample, synopsis
-
-
 def run_genre_artist_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_artist(read_releases(spark, data_dir), read_artists(spark, data_dir))
 

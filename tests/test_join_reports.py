@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cratedig.operators.multivalue import unnest_ids
 from cratedig.operators.synopsis import join_synopsis
 from cratedig.plans import join_reports as jr
+from cratedig.plans.sampling_jobs import sample_and_synopsis
 from cratedig.schemas import ARTIST_ID, RELEASE_COLUMNS
 from cratedig.sources.tables import read_artists, read_releases
 from tests.support import as_multiset, assert_same_rows
@@ -30,7 +31,7 @@ def test_join_report_matches_sql(spark, data_root, run, sql, ordered, folder):
 def test_sampled_reports_equal_full_when_k_covers_all(spark, sf001):
     releases = read_releases(spark, sf001)
     n = releases.count()
-    sample, synopsis = jr.sample_and_synopsis(spark, sf001, k=n + 1)
+    sample, synopsis = sample_and_synopsis(spark, sf001, k=n + 1)
     assert sample.count() == n
     artists = read_artists(spark, sf001)
     for report in (jr.genre_artist, jr.artist_country, jr.artist_groups):
@@ -40,7 +41,7 @@ def test_sampled_reports_equal_full_when_k_covers_all(spark, sf001):
 
 
 def test_synopsis_loses_no_join_partner(spark, sf001):
-    sample, synopsis = jr.sample_and_synopsis(spark, sf001, k=300, seed=7)
+    sample, synopsis = sample_and_synopsis(spark, sf001, k=300, seed=7)
     assert sample.count() == 300
     assert sample.columns == RELEASE_COLUMNS
     artists = read_artists(spark, sf001)
