@@ -3,8 +3,8 @@
 Uses the alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014), which converge
 in O(log^2 n) rounds. Each round is a grouped minimum and a join; the edge
-table is checkpointed after every round so lineage stays short and a lost
-executor recomputes at most one round. A hub with very many neighbours is
+table is written to the shared work folder after every round and read back,
+so lineage stays short and a lost executor recomputes at most one round. A hub with very many neighbours is
 handled by map-side partial aggregation of the minimum and by adaptive
 execution's skew-join splitting.
 """
@@ -36,27 +36,39 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.union(centre).where(F.col("a") != F.col("b")).distinct()
 
 
-def _signature(edges: DataFrame) -> tuple:
-    canon = edges.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct()
-    row = canon.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("x", "y")).alias("h")).collect()[0]
-    return row["n"], row["h"]
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge joins a leaf to its star's centre, the smaller node.
+
+    That is the fixed point of the rounds: each component is then a star around
+    its smallest node. A node may be the larger end of at most one edge, and a
+    node that is the larger end of an edge is never the smaller end of one.
+    """
+    canon = edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
+    ends = canon.select(F.col("hi").alias("n"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")).union(
+        canon.select(F.col("lo").alias("n"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo"))
+    )
+    per_node = ends.groupBy("n").agg(F.sum("as_hi").alias("h"), F.max("as_lo").alias("l"))
+    bad = per_node.where((F.col("h") > 1) | ((F.col("h") >= 1) & (F.col("l") >= 1)))
+    return bad.limit(1).count() == 0
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node of its component, plus the component size.
 
     ``nodes`` has one column ``node`` (bigint); ``edges`` has ``a`` and ``b``
-    (bigint, undirected). Returns (node, component, component_size). The edge
-    table is checkpointed to the session's checkpoint folder every round.
+    (bigint, undirected). Returns (node, component, component_size). Each
+    round's edges are written under ``work_dir`` (a fresh folder on shared storage).
     """
-    current = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
-    signature = _signature(current)
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        new_signature = _signature(current)
-        if new_signature == signature:
+    current = _written(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct(), f"{work_dir}/round-0")
+    for round_no in range(1, max_rounds + 1):
+        if _is_star_forest(current):
             break
-        signature = new_signature
+        current = _written(_small_star(_large_star(current)), f"{work_dir}/round-{round_no}")
     else:
         raise RuntimeError("connected components did not converge")
     labels = _both_ways(current).groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component"))

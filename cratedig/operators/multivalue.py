@@ -22,8 +22,10 @@ def unnest_ids(df: DataFrame, column: str, id_name: str, keep: list[str], drop_e
     """One row per id listed in ``column``; repeats stay and a null cell gives no rows.
 
     Only the ``keep`` columns are carried, so the fan-out copies as little as possible.
+    The id list is projected before the explode so its parse is evaluated once.
     """
-    out = df.select(*keep, F.explode(id_list(column)).alias(id_name))
+    listed = df.select(*keep, id_list(column).alias("_ids"))
+    out = listed.select(*keep, F.explode("_ids").alias(id_name))
     if drop_empty:
         out = out.where(F.col(id_name) != F.lit(""))
     return out
@@ -31,7 +33,8 @@ def unnest_ids(df: DataFrame, column: str, id_name: str, keep: list[str], drop_e
 
 def unnest_values(df: DataFrame, column: str, value_name: str, keep: list[str]) -> DataFrame:
     """One row per single value of ``column`` (array elements, or the whole plain cell)."""
-    return df.select(*keep, F.explode(value_list(column)).alias(value_name))
+    listed = df.select(*keep, value_list(column).alias("_values"))
+    return listed.select(*keep, F.explode("_values").alias(value_name))
 
 
 def multivalue_join(

@@ -52,7 +52,7 @@ def misra_gries(items: DataFrame, key: str, error: float) -> DataFrame:
     """
     capacity = max(1, math.ceil(1 / error))
     schema = f"{key} string, counter long, subtracted long"
-    partial = items.select(key).mapInPandas(_summarize(capacity, key), schema)
+    partial = items.select(key).mapInPandas(_summarize(capacity, key), schema).persist()
     merged = partial.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("counter").alias("counter"))
     part_subtracted = partial.agg(F.coalesce(F.sum("subtracted"), F.lit(0)).alias("s")).collect()[0]["s"]
     cut = merged.orderBy(F.col("counter").desc()).limit(capacity + 1).select("counter").collect()

@@ -195,7 +195,7 @@ def dangling_artist_credits(releases: DataFrame, artists: DataFrame) -> DataFram
 
 def artists_without_releases(releases: DataFrame, artists: DataFrame) -> DataFrame:
     """Distinct (id, name) of artists whose id no release lists as a main artist."""
-    credited = unnest_ids(releases, ARTIST_ID, "credited", keep=[])
+    credited = unnest_ids(releases, ARTIST_ID, "credited", keep=[]).distinct()
     people = artists.select(ARTIST_ID, ARTIST_NAME).distinct()
     return people.join(credited, people[ARTIST_ID] == credited["credited"], "left_anti")
 

@@ -11,7 +11,7 @@ from cratedig.operators.multivalue import unnest_ids
 from cratedig.operators.relational import not_blank
 from cratedig.operators.sketches import approx_distinct, misra_gries
 from cratedig.schemas import ALIASES, ARTIST_ID, ARTIST_NAME, GROUPS, MEMBERS, RELEASE_ID, RELEASED
-from cratedig.session import work_root
+from cratedig.session import new_work_dir
 from cratedig.sources.tables import read_artists, read_releases
 
 
@@ -57,10 +57,13 @@ def artist_links(artists: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def artist_group_components(artists: DataFrame) -> DataFrame:
-    """Connected groups of artists linked through group, member and alias lists."""
+def artist_group_components(artists: DataFrame, work_dir: str) -> DataFrame:
+    """Connected groups of artists linked through group, member and alias lists.
+
+    ``work_dir`` is a fresh folder on shared storage for the per-round edge tables.
+    """
     nodes, edges = artist_links(artists)
-    comps = connected_components(nodes, edges)
+    comps = connected_components(nodes, edges, work_dir)
     return comps.select(F.col("node").alias("artist_id"), "component", "component_size")
 
 
@@ -73,5 +76,4 @@ def run_approx_top_artist_names(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_artist_group_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    work_root(spark)  # makes sure a checkpoint folder is set for the per-round checkpoints
-    return artist_group_components(read_artists(spark, data_dir))
+    return artist_group_components(read_artists(spark, data_dir), new_work_dir(spark, "artist-components"))
