@@ -20,7 +20,7 @@ from cratedig.functions.dates import year_prefix
 from cratedig.functions.multivalue import element_count, id_list, is_json_array, json_elements, matches_target, value_list
 from cratedig.operators.multivalue import multivalue_join, unnest_ids, unnest_values
 from cratedig.operators.relational import filter_not_blank, group_count, group_count_distinct, not_blank
-from cratedig.plans import reference_sql as rs
+from cratedig.plans import duck_sql as rs
 from cratedig.schemas import (
     ARTIST_ID,
     ARTIST_NAME,
@@ -333,7 +333,7 @@ def run_longest_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return longest_releases(read_releases(spark, data_dir))
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------------------- independent DuckDB SQL
 
 
 def _matching_sql(column: str, target: str) -> str:

@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the multi-valued cell rules independently.
 
-The reports' reference SQL (used by the tests to check the Spark plans) is
+Each report's independent DuckDB SQL (used by the tests to check the Spark plans) is
 assembled from these fragments; they follow the same rules as
 ``cratedig.functions.multivalue`` but through DuckDB's JSON functions.
 """

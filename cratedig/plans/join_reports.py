@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cratedig.operators.multivalue import unnest_ids
 from cratedig.operators.relational import not_blank, top_k
-from cratedig.plans import reference_sql as rs
+from cratedig.plans import duck_sql as rs
 from cratedig.plans.sampling_jobs import sample_and_synopsis
 from cratedig.schemas import ARTIST_ID, ARTIST_NAME, COUNTRY, GENRE, GROUPS, RELEASE_ID
 from cratedig.sources.tables import read_artists, read_releases

@@ -21,7 +21,7 @@ from cratedig.operators.relational import (
     top_k,
     truncated_mean,
 )
-from cratedig.plans import reference_sql as rs
+from cratedig.plans import duck_sql as rs
 from cratedig.schemas import ARTIST_NAME, COUNTRY, DURATIONS, FORMAT, GENRE, RELEASE_ID, RELEASED, STYLE
 from cratedig.sources.tables import read_releases
 

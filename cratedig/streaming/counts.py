@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cratedig.operators.multivalue import unnest_ids
 from cratedig.operators.relational import filter_not_blank, not_blank
-from cratedig.plans.reference_sql import id_list
+from cratedig.plans.duck_sql import id_list
 from cratedig.schemas import ARTIST_ID, ARTIST_NAME, COUNTRY, STYLE
 from cratedig.streaming.runner import latest_version, run_available, write_versioned
 

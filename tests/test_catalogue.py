@@ -1,4 +1,4 @@
-"""Catalogue reports against reference SQL, plus brute-force checks where SQL is awkward."""
+"""Catalogue reports against independent DuckDB SQL, plus brute-force checks where SQL is awkward."""
 
 import json
 import os

@@ -1,4 +1,4 @@
-"""Join reports against reference SQL; sampled reports against their laws."""
+"""Join reports against independent DuckDB SQL; sampled reports against their laws."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""The single-table reports against their reference SQL and a hand-built catalogue."""
+"""The single-table reports against independent DuckDB SQL and a hand-built catalogue."""
 
 import os
 

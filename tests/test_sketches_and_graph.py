@@ -7,7 +7,7 @@ import re
 import pytest
 
 from cratedig.plans import sketch_reports as sk
-from cratedig.plans.reference_sql import id_list
+from cratedig.plans.duck_sql import id_list
 from tests.support import duck_rows
 
 
