@@ -20,7 +20,7 @@ partitioning and no sampled row travels through the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,43 +51,62 @@ def _at_or_before(values: Sequence[Column], cut: Sequence) -> Column:
     return (first < c) | ((first == c) & _at_or_before(rest, cut[1:]))
 
 
-def uniform_sample(df: DataFrame, k: int, seed: int, id_columns: Sequence[str], bits: int = 20) -> DataFrame:
-    """Exactly ``min(k, n)`` rows drawn uniformly without replacement.
+def uniform_sample_with_size(
+    df: DataFrame,
+    k: int | Callable[[int], int],
+    seed: int,
+    id_columns: Sequence[str],
+    bits: int = 20,
+) -> tuple[DataFrame, int, int]:
+    """Like ``uniform_sample``, also returning the population size n and the sample size.
 
-    ``id_columns`` must identify each row, repeated identical rows included
-    (see ``cratedig.sources.tables.with_row_position``); the same seed and
-    input then give the same rows regardless of partitioning. ``k <= 0``
-    gives no rows. Two one-row results reach the driver; no sampled row does.
+    ``k`` may be a rule computing the sample size from n (for example 1% of n);
+    n is read from the priority histogram, so it costs no extra scan.
     """
-    if k <= 0:
-        return df.where(F.lit(False))
     p = priority(seed, id_columns)
     narrow = df.select(p.alias(_P), *id_columns).withColumn(_B, _bucket(F.col(_P), bits))
-    hist = narrow.groupBy(_B).agg(F.count(F.lit(1)).alias("n"))
+    hist = narrow.groupBy(_B).agg(F.count(F.lit(1)).alias("n")).persist()
+    n = hist.agg(F.coalesce(F.sum("n"), F.lit(0))).collect()[0][0]
+    size = k(n) if callable(k) else k
+    if size <= 0:
+        hist.unpersist()
+        return df.where(F.lit(False)), n, 0
+    if size >= n:
+        hist.unpersist()
+        return df, n, n
     running = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cut_bucket = (
+    bucket, before = (
         hist.withColumn("upto", F.sum("n").over(running))
-        .where(F.col("upto") >= k)
+        .where(F.col("upto") >= size)
         .orderBy(_B)
         .select(_B, (F.col("upto") - F.col("n")).alias("before"))
         .limit(1)
-        .collect()
+        .collect()[0]
     )
-    if not cut_bucket:
-        return df
-    bucket, before = cut_bucket[0][0], cut_bucket[0][1]
-    need = k - before
+    hist.unpersist()
     order = [F.col(_P)] + [F.col(c) for c in id_columns]
     last = (
         narrow.where(F.col(_B) == bucket)
         .orderBy(*order)
-        .limit(need)
+        .limit(size - before)
         .agg(F.max(F.struct(*order)).alias("cut"))
         .collect()[0]["cut"]
     )
     b = _bucket(p, bits)
     keep = (b < F.lit(bucket)) | ((b == F.lit(bucket)) & _at_or_before([p] + [F.col(c) for c in id_columns], list(last)))
-    return df.where(keep)
+    return df.where(keep), n, size
+
+
+def uniform_sample(df: DataFrame, k: int, seed: int, id_columns: Sequence[str], bits: int = 20) -> DataFrame:
+    """Exactly ``min(k, n)`` rows drawn uniformly without replacement.
+
+    ``id_columns`` must identify each row, repeated identical rows included
+    (see ``cratedig.sources.tables.with_row_position``); the same seed and
+    input then give the same rows regardless of partitioning. ``k <= 0``
+    gives no rows. Small summaries reach the driver (the population size, one
+    bucket and one cut row); no sampled row does.
+    """
+    return uniform_sample_with_size(df, k, seed, id_columns, bits)[0]
 
 
 def stratified_sample(

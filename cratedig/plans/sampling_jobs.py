@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.functions.dates import year_prefix
-from cratedig.operators.sampling import stratified_sample, uniform_sample
+from cratedig.operators.sampling import stratified_sample, uniform_sample_with_size
 from cratedig.operators.synopsis import join_synopsis, sample_size
 from cratedig.schemas import ARTIST_ID, RELEASE_COLUMNS, RELEASED
 from cratedig.session import new_work_dir
@@ -41,10 +41,9 @@ class ReleaseSample:
 def draw_release_sample(spark: SparkSession, data_dir: str, k: int | None = None, seed: int = DEFAULT_SEED) -> ReleaseSample:
     """Draw min(k, n) releases uniformly (default k = floor(n / 100)) and keep them."""
     releases = read_releases_with_position(spark, data_dir)
-    n = releases.count()
-    k = sample_size(n) if k is None else k
-    drawn = uniform_sample(releases, k, seed, ROW_ID_COLUMNS).select(*RELEASE_COLUMNS)
-    return ReleaseSample(keep(spark, drawn, "release-sample"), n, max(0, min(k, n)))
+    rule = sample_size if k is None else k
+    drawn, n, size = uniform_sample_with_size(releases, rule, seed, ROW_ID_COLUMNS)
+    return ReleaseSample(keep(spark, drawn.select(*RELEASE_COLUMNS), "release-sample"), n, size)
 
 
 def sample_and_synopsis(
