@@ -92,16 +92,19 @@ def validate_releases(releases: DataFrame) -> DataFrame:
     return releases.withColumn("reason", validation_reason(releases))
 
 
-def split_valid(spark: SparkSession, releases: DataFrame, path: str) -> DataFrame:
-    """Write every release row under ``path`` in two tables, ``outcome=clean`` (passing rows)
-    and ``outcome=quarantine`` (failing rows with their reason), in one pass over the input;
-    return (releases_release_id, reason) for every row, read from what was written.
+def split_valid(spark: SparkSession, releases: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Write passing rows to ``clean_path`` and failing rows, with their reason, to
+    ``quarantine_path``; return (releases_release_id, reason) for every row, read
+    back from the two tables.
+
+    Each write filters the input by the (cheap, per-row) rules, so every row is
+    written once and nothing is sorted or shuffled.
     """
-    checked = validate_releases(releases).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return spark.read.parquet(path).select(RELEASE_ID, "reason")
+    checked = validate_releases(releases)
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    clean = spark.read.parquet(clean_path).select(RELEASE_ID, F.lit(None).cast("string").alias("reason"))
+    return clean.unionByName(spark.read.parquet(quarantine_path).select(RELEASE_ID, "reason"))
 
 
 def release_date_parts(releases: DataFrame) -> DataFrame:
@@ -141,7 +144,8 @@ def run_release_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_release_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_valid(spark, read_releases(spark, data_dir), new_work_dir(spark, "release-validation"))
+    base = new_work_dir(spark, "release-validation")
+    return split_valid(spark, read_releases(spark, data_dir), f"{base}/clean", f"{base}/quarantine")
 
 
 def run_release_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
