@@ -53,7 +53,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

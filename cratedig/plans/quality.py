@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cratedig.functions.dates import date_parts, duration_summary
 from cratedig.functions.multivalue import is_json_array, json_elements, looks_like_broken_array
@@ -19,6 +20,7 @@ from cratedig.schemas import (
     GENRE,
     RELEASE_COLUMNS,
     RELEASE_ID,
+    RELEASE_SCHEMA,
     RELEASED,
     STATUS,
     STYLE,
@@ -30,6 +32,11 @@ from cratedig.sources.tables import read_artists, read_releases
 # The release statuses the catalogue defines.
 STATUSES = ["Accepted", "Draft", "Deleted", "Rejected"]
 
+# The schema of the validated tables: the release columns, the broken rule and the partition.
+VALIDATED_SCHEMA = T.StructType(
+    RELEASE_SCHEMA.fields + [T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())]
+)
+
 # Multi-valued columns whose array cells must be valid JSON arrays.
 ARRAY_COLUMNS = [ARTIST_ID, ARTIST_NAME, GENRE, STYLE, FORMAT, DURATIONS]
 
@@ -92,19 +99,41 @@ def validate_releases(releases: DataFrame) -> DataFrame:
     return releases.withColumn("reason", validation_reason(releases))
 
 
-def split_valid(spark: SparkSession, releases: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write passing rows to ``clean_path`` and failing rows, with their reason, to
-    ``quarantine_path``; return (releases_release_id, reason) for every row, read
-    back from the two tables.
+OUTCOME = "outcome"
+CLEAN = "clean"
+QUARANTINE = "quarantine"
+
 
-    Each write filters the input by the (cheap, per-row) rules, so every row is
-    written once and nothing is sorted or shuffled.
+def split_valid(spark: SparkSession, releases: DataFrame, path: str) -> DataFrame:
+    """Write passing rows to the clean table ``<path>/outcome=clean`` and failing
+    rows, with their reason, to the quarantine table ``<path>/outcome=quarantine``;
+    return (releases_release_id, reason) for every row, read back from the two.
+
+    One scan evaluates the rules once per row and one write routes each row to
+    its table by the ``outcome`` partition (Spark only orders each task's rows
+    by that two-valued column before writing), instead of scanning the input
+    and parsing its JSON cells once per output table.
     """
-    checked = validate_releases(releases)
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    clean = spark.read.parquet(clean_path).select(RELEASE_ID, F.lit(None).cast("string").alias("reason"))
-    return clean.unionByName(spark.read.parquet(quarantine_path).select(RELEASE_ID, "reason"))
+    checked = validate_releases(releases).withColumn(
+        OUTCOME, F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+    )
+    checked.write.mode("errorifexists").partitionBy(OUTCOME).parquet(path)
+    return read_validated(spark, path).select(RELEASE_ID, "reason")
+
+
+def read_validated(spark: SparkSession, path: str) -> DataFrame:
+    """Both tables written by ``split_valid``, with the ``outcome`` column."""
+    return spark.read.schema(VALIDATED_SCHEMA).parquet(path)
+
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """The clean table written by ``split_valid``: the 50 release columns."""
+    return read_validated(spark, path).where(F.col(OUTCOME) == CLEAN).select(*RELEASE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine table written by ``split_valid``: the 50 release columns and the reason."""
+    return read_validated(spark, path).where(F.col(OUTCOME) == QUARANTINE).select(*RELEASE_COLUMNS, "reason")
 
 
 def release_date_parts(releases: DataFrame) -> DataFrame:
@@ -145,7 +174,7 @@ def run_release_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_release_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_work_dir(spark, "release-validation")
-    return split_valid(spark, read_releases(spark, data_dir), f"{base}/clean", f"{base}/quarantine")
+    return split_valid(spark, read_releases(spark, data_dir), base)
 
 
 def run_release_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:

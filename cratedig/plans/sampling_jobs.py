@@ -56,7 +56,7 @@ def sample_and_synopsis(
 
 
 def store_sample_csv(spark: SparkSession, sample: DataFrame, path: str) -> DataFrame:
-    """Write a sample as CSV with a header (replacing earlier output) and read it back."""
+    """Write a sample as CSV with a header into the new folder ``path`` and read it back."""
     csv_sink(sample, path)
     return csv_scan_schema(spark, path, RELEASE_COLUMNS, header=True)
 

@@ -74,9 +74,13 @@ def csv_scan_header(spark: SparkSession, path: str, multi_line: bool = True) ->
     return _restore_empty(reader.csv(path))
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write CSV with a header line, replacing earlier output at ``path`` by default."""
-    df.write.mode(mode).options(**_COMMON).option("header", "true").csv(path)
+def csv_sink(df: DataFrame, path: str) -> None:
+    """Write CSV with a header line into the new folder ``path``.
+
+    The sink never deletes: a folder that already exists is refused rather than
+    replaced, so earlier output is only ever superseded by writing a new folder.
+    """
+    df.write.mode("errorifexists").options(**_COMMON).option("header", "true").csv(path)
 
 
 def named_view(df: DataFrame, name: str) -> DataFrame:

@@ -14,7 +14,10 @@ from cratedig.session import new_work_dir
 
 
 def keep(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (to ``path`` or a fresh work folder) and read it back."""
+    """Write ``df`` as Parquet to the new folder ``path`` (or a fresh work folder) and read it back.
+
+    An existing folder is refused, never replaced.
+    """
     target = path or new_work_dir(spark, name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

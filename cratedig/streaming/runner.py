@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cratedig.schemas import RELEASE_SCHEMA
 
 BATCH_ID = "batch_id"
+ATTEMPT = "attempt"
 
 
 def release_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None,
@@ -29,14 +31,14 @@ def release_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", fi
 
 
 def write_versioned(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's result under ``batch_id=<id>``, replacing only that batch's earlier output."""
-    (
-        df.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_ID)
-        .parquet(path)
-    )
+    """Write one batch's result to a new folder ``batch_id=<id>/attempt=<unique>``.
+
+    Nothing is overwritten or deleted. A batch that is replayed after a stop
+    writes a second attempt with the same rows (the stream re-reads the same
+    input for a batch id); readers take one committed attempt per batch, and an
+    attempt that failed half-way left only Spark's hidden temporary files.
+    """
+    df.write.mode("errorifexists").parquet(f"{path}/{BATCH_ID}={batch_id}/{ATTEMPT}=a{uuid.uuid4().hex}")
 
 
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -49,10 +51,17 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
         raise
     if before is not None:
         versions = versions.where(F.col(BATCH_ID) < before)
-    newest = versions.agg(F.max(BATCH_ID).alias("b")).collect()[0]["b"]
-    if newest is None:
+    newest = (
+        versions.groupBy(BATCH_ID)
+        .agg(F.min(ATTEMPT).alias(ATTEMPT))
+        .orderBy(F.col(BATCH_ID).desc())
+        .limit(1)
+        .collect()
+    )
+    if not newest:
         return None
-    return versions.where(F.col(BATCH_ID) == newest).drop(BATCH_ID)
+    chosen = (F.col(BATCH_ID) == newest[0][BATCH_ID]) & (F.col(ATTEMPT) == newest[0][ATTEMPT])
+    return versions.where(chosen).drop(BATCH_ID, ATTEMPT)
 
 
 def run_available(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],

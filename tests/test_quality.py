@@ -11,7 +11,7 @@ import pytest
 from cratedig.plans import quality as q
 from cratedig.schemas import RELEASE_COLUMNS
 from cratedig.sources.tables import read_releases
-from tests.support import assert_same_rows, duck_rows
+from tests.support import as_multiset, assert_same_rows, duck_rows
 
 CASES = [
     (q.run_distinct_releases, q.DISTINCT_RELEASES_SQL),
@@ -131,3 +131,22 @@ def test_validation_brute_force(spark, data_root, folder):
     assert got == want
     assert len({reason for _, reason in want}) >= 3
     assert RELEASE_COLUMNS
+
+
+def test_validation_tables_hold_every_row_once(spark, data_root, tmp_dir):
+    releases = read_releases(spark, os.path.join(data_root, "odd"))
+    path = os.path.join(tmp_dir, "validated")
+    q.split_valid(spark, releases, path)
+    clean, quarantine = q.read_clean(spark, path), q.read_quarantine(spark, path)
+    assert clean.columns == RELEASE_COLUMNS
+    assert quarantine.where("reason IS NULL").count() == 0
+    expected = Counter(
+        (tuple(r[:-1]), r[-1]) for r in q.validate_releases(releases).select(*RELEASE_COLUMNS, "reason").collect()
+    )
+    got = Counter((tuple(r), None) for r in clean.collect()) + Counter(
+        (tuple(r[:-1]), r[-1]) for r in quarantine.collect()
+    )
+    assert got == expected
+    assert as_multiset(clean.unionByName(quarantine.drop("reason")).collect()) == as_multiset(releases.collect())
+    with pytest.raises(Exception, match="already exists"):
+        q.split_valid(spark, releases, path)  # earlier output is never replaced

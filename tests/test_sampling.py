@@ -97,9 +97,8 @@ def test_export_csv_round_trip(spark, data_root, folder, tmp_dir):
     original = read_releases(spark, data_dir)
     path = os.path.join(tmp_dir, "export")
     csv_sink(original, path)
-    csv_sink(original.limit(3), path)  # a second write replaces the first
-    assert csv_scan_schema(spark, path, RELEASE_COLUMNS).count() == 3
-    csv_sink(original, path)
+    with pytest.raises(Exception, match="already exists"):
+        csv_sink(original.limit(3), path)  # existing output is never deleted
     back = csv_scan_schema(spark, path, RELEASE_COLUMNS)
     assert as_multiset(back.collect()) == as_multiset(original.collect())
 
