@@ -20,8 +20,9 @@ _ARRAY_SHAPE = r"(?s)^[ \t\n\r]*\[.*\][ \t\n\r]*$"
 
 # The strict parser stops after the first complete JSON value and ignores what
 # follows. Appending a second element that the cell cannot produce by itself
-# and checking that exactly these two elements come back proves that the cell
-# ends where its first JSON value ends.
+# and checking that exactly these two elements come back (the sentinel is
+# element 1 and there is no element 2) proves that the cell ends where its
+# first JSON value ends.
 _SENTINEL = "\u0001cratedig-end\u0001"
 
 
@@ -29,18 +30,24 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _single_json_value(c: Column) -> Column:
+    """True when the whole cell, JSON white space aside, is one strict JSON value, else false."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"\\u0001cratedig-end\\u0001"]')))
+    one_value = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    return F.coalesce(one_value, F.lit(False))
+
+
 def is_json_array(c) -> Column:
-    """True when the cell is one valid strict JSON array, else false (never null)."""
+    """True when the cell is one valid strict JSON array, else false (never null).
+
+    Only cells shaped like an array are parsed; the parse sits inside the
+    conditional branch so the other cells (plain names, ids, durations) skip it.
+    A cell that starts with '[' and is one JSON value is necessarily an array.
+    """
     c = _as_col(c)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"\\u0001cratedig-end\\u0001"]')))
-    parts = F.try_variant_get(wrapped, "$", "array<variant>")
-    ok = (
-        c.rlike(_ARRAY_SHAPE)
-        & (F.size(parts) == 2)
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
-        & F.try_variant_get(wrapped, "$[0]", "array<variant>").isNotNull()
-    )
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce(F.when(c.rlike(_ARRAY_SHAPE), _single_json_value(c)), F.lit(False))
 
 
 def json_elements(c) -> Column:
@@ -130,16 +137,9 @@ def looks_like_broken_array(c) -> Column:
     """A cell that starts with '[' after white space but is not one valid strict JSON value."""
     c = _as_col(c)
     starts = F.regexp_replace(c, r"^\s+", "").startswith("[")
-    valid = is_json_value(c)
-    return F.coalesce(starts & ~valid, F.lit(False))
+    return F.coalesce(F.when(starts, ~_single_json_value(c)), F.lit(False))
 
 
 def is_json_value(c) -> Column:
     """True when the whole cell, white space aside, is one valid strict JSON value."""
-    c = _as_col(c)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"\\u0001cratedig-end\\u0001"]')))
-    ok = (
-        (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
-    )
-    return F.coalesce(ok, F.lit(False))
+    return _single_json_value(_as_col(c))
