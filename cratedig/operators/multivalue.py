@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.functions.multivalue import element_count, id_list, matches_target, value_list
@@ -18,14 +18,25 @@ def with_track_count(df: DataFrame, column: str, name: str = "track_count") -> D
     return df.withColumn(name, element_count(column))
 
 
+def explode_rows(df: DataFrame, keep: list[str], array: Column, name: str) -> DataFrame:
+    """One row per element of ``array`` with the ``keep`` columns; a null or empty array gives none.
+
+    The same rows as ``explode``. It is written as an outer explode whose extra
+    row for a null or empty array (the only row with a null position) is
+    filtered out, because for a plain explode the optimizer adds a
+    ``size(array) > 0`` filter in front of the generator that repeats the whole
+    array expression, which here is a JSON parse of every cell.
+    """
+    exploded = df.select(*keep, F.posexplode_outer(array).alias("_pos", name))
+    return exploded.where(F.col("_pos").isNotNull()).select(*keep, name)
+
+
 def unnest_ids(df: DataFrame, column: str, id_name: str, keep: list[str], drop_empty: bool = False) -> DataFrame:
     """One row per id listed in ``column``; repeats stay and a null cell gives no rows.
 
     Only the ``keep`` columns are carried, so the fan-out copies as little as possible.
-    The id list is projected before the explode so its parse is evaluated once.
     """
-    listed = df.select(*keep, id_list(column).alias("_ids"))
-    out = listed.select(*keep, F.explode("_ids").alias(id_name))
+    out = explode_rows(df, keep, id_list(column), id_name)
     if drop_empty:
         out = out.where(F.col(id_name) != F.lit(""))
     return out
@@ -33,8 +44,7 @@ def unnest_ids(df: DataFrame, column: str, id_name: str, keep: list[str], drop_e
 
 def unnest_values(df: DataFrame, column: str, value_name: str, keep: list[str]) -> DataFrame:
     """One row per single value of ``column`` (array elements, or the whole plain cell)."""
-    listed = df.select(*keep, value_list(column).alias("_values"))
-    return listed.select(*keep, F.explode("_values").alias(value_name))
+    return explode_rows(df, keep, value_list(column), value_name)
 
 
 def multivalue_join(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cratedig.functions.dates import year_prefix
 from cratedig.functions.multivalue import element_count, id_list, is_json_array, json_elements, matches_target, value_list
-from cratedig.operators.multivalue import multivalue_join, unnest_ids, unnest_values
+from cratedig.operators.multivalue import explode_rows, multivalue_join, unnest_ids, unnest_values
 from cratedig.operators.relational import filter_not_blank, group_count, group_count_distinct, not_blank
 from cratedig.plans import duck_sql as rs
 from cratedig.schemas import (
@@ -120,7 +120,7 @@ def _pairs(values: Column, a: str, b: str) -> Column:
 
 def style_cooccurrence(releases: DataFrame) -> DataFrame:
     """Distinct releases per pair of different style values listed on the same row."""
-    pairs = releases.select(RELEASE_ID, F.explode(_pairs(value_list(STYLE), "style_a", "style_b")).alias("p"))
+    pairs = explode_rows(releases, [RELEASE_ID], _pairs(value_list(STYLE), "style_a", "style_b"), "p")
     flat = pairs.select(RELEASE_ID, "p.style_a", "p.style_b")
     return group_count_distinct(flat, ["style_a", "style_b"], RELEASE_ID, "releases")
 
@@ -128,7 +128,7 @@ def style_cooccurrence(releases: DataFrame) -> DataFrame:
 def artist_collaborations(releases: DataFrame) -> DataFrame:
     """Distinct releases per pair of different non-'' artist ids credited on the same row."""
     ids = F.filter(id_list(ARTIST_ID), lambda x: x != F.lit(""))
-    pairs = releases.select(RELEASE_ID, F.explode(_pairs(ids, "artist_a", "artist_b")).alias("p"))
+    pairs = explode_rows(releases, [RELEASE_ID], _pairs(ids, "artist_a", "artist_b"), "p")
     flat = pairs.select(RELEASE_ID, "p.artist_a", "p.artist_b")
     return group_count_distinct(flat, ["artist_a", "artist_b"], RELEASE_ID, "releases")
 
@@ -215,7 +215,11 @@ def credited_name_mismatches(releases: DataFrame, artists: DataFrame) -> DataFra
         F.when(ids.isNotNull() & names.isNotNull() & (F.size(ids) == F.size(names)), zipped)
         .when(F.col(ARTIST_ID).rlike("^[0-9]+$") & ~is_json_array(ARTIST_NAME), plain)
     )
-    exploded = releases.select(RELEASE_ID, F.posexplode(credits).alias("pos", "credit")).select(
+    # An outer explode keeps the optimizer from repeating the two JSON parses in
+    # an inferred non-empty filter; the row it adds for no credits has no position.
+    listed = releases.select(RELEASE_ID, F.posexplode_outer(credits).alias("pos", "credit"))
+    listed = listed.where(F.col("pos").isNotNull())
+    exploded = listed.select(
         RELEASE_ID,
         (F.col("pos") + 1).cast("int").alias("position"),
         F.col("credit.id").alias("artist_id"),
