@@ -26,18 +26,25 @@ def approx_distinct(c, lg_k: int = 14) -> Column:
 
 
 def _summarize(capacity: int, key: str):
+    """Per task: fold each Arrow batch into at most ``capacity`` counters.
+
+    After adding a batch's counts, a summary with more than ``capacity``
+    counters is pruned by the (capacity + 1)-th largest counter, which is
+    added to the task's subtracted total, so a task never holds more than the
+    summary and one batch.
+    """
+
     def run(batches):
-        counts = None
-        for batch in batches:
-            part = batch[key].value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
+        counts = pd.Series(dtype="int64")
         subtracted = 0
-        if counts is not None and len(counts) > capacity:
-            counts = counts.sort_values(ascending=False)
-            subtracted = int(counts.iloc[capacity])
-            counts = counts[counts > subtracted] - subtracted
-        keys = [] if counts is None else list(counts.index)
-        values = [] if counts is None else [int(v) for v in counts.values]
+        for batch in batches:
+            counts = counts.add(batch[key].value_counts(), fill_value=0).astype("int64")
+            if len(counts) > capacity:
+                cut = int(counts.nlargest(capacity + 1).iloc[-1])
+                subtracted += cut
+                counts = counts[counts > cut] - cut
+        keys = list(counts.index)
+        values = [int(v) for v in counts.values]
         yield pd.DataFrame({key: keys + [None], "counter": values + [0], "subtracted": [0] * len(keys) + [subtracted]})
 
     return run

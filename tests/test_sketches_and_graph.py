@@ -97,3 +97,29 @@ def test_components_match_union_find(spark, data_root, folder):
     got = {r.artist_id: (r.component, r.component_size) for r in sk.run_artist_group_components(spark, data_dir).collect()}
     assert got == want
     assert max(size for _, size in want.values()) > 2
+
+
+def test_misra_gries_laws_across_many_small_batches(spark):
+    from collections import Counter
+
+    from cratedig.operators.sketches import misra_gries
+
+    # One hot value holds a third of all rows; the rest follow a long tail.
+    values = ["hot"] * 600 + [f"v{i % 97}" for i in range(900)] + [f"rare{i}" for i in range(300)]
+    exact = Counter(values)
+    items = spark.createDataFrame([(v,) for v in values], "name string").repartition(5)
+    error = 0.05
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r[0]: r[1] for r in misra_gries(items, "name", error).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    n = len(values)
+    assert len(got) <= 20
+    for name, est in got.items():
+        assert exact[name] <= est <= exact[name] + error * n
+    for name, c in exact.items():
+        if c > error * n:
+            assert name in got
+    assert "hot" in got
