@@ -15,20 +15,49 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and shuffles at
-# runtime, splits skewed join partitions (one artist may be credited on a tenth
-# of all releases) and coalesces small shuffle partitions.
+# runtime, splits skewed join partitions (one artist may be credited on a third
+# of all releases) and coalesces small shuffle partitions toward the advisory
+# size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Target bytes per shuffle partition when sizing the initial partition count.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime options the jobs are tuned for."""
+
+def initial_shuffle_partitions(largest_shuffle_bytes: int, cores: int) -> int:
+    """Initial shuffle partitions for the largest expected shuffle.
+
+    Adaptive execution only merges small partitions, so the initial count must
+    be large enough that the biggest shuffle (for these jobs the exploded
+    credits: a few id and text columns, a small share of the input bytes)
+    gives partitions of about ``SHUFFLE_PARTITION_BYTES``; it is at least two
+    waves of the cluster's cores.
+    """
+    by_size = -(-largest_shuffle_bytes // SHUFFLE_PARTITION_BYTES)
+    return max(2 * cores, by_size)
+
+
+def apply_recommended_conf(spark: SparkSession, largest_shuffle_bytes: int | None = None) -> None:
+    """Set the runtime options the jobs are tuned for.
+
+    With ``largest_shuffle_bytes`` the initial shuffle partition count is sized
+    for it (see ``initial_shuffle_partitions``); adaptive execution then
+    coalesces the partitions of smaller shuffles.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if largest_shuffle_bytes is not None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+            str(initial_shuffle_partitions(largest_shuffle_bytes, cores)),
+        )
 
 
 def work_root(spark: SparkSession) -> str:
