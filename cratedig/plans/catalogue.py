@@ -26,9 +26,12 @@ from cratedig.schemas import (
     ARTIST_NAME,
     COUNTRY,
     DURATIONS,
+    EXTRA_ROLE,
     GENRE,
     GROUPS,
     LABEL_ID,
+    MAIN_RELEASE,
+    MASTER_ID,
     RELEASE_ID,
     RELEASED,
     STYLE,
@@ -95,6 +98,48 @@ def style_value_counts(releases: DataFrame) -> DataFrame:
     return value_release_counts(releases, STYLE, "style")
 
 
+def label_artist_counts(releases: DataFrame) -> DataFrame:
+    """Per non-'' label id: distinct non-'' credited artist ids and distinct releases.
+
+    Each row pairs its own label ids with its own artist ids, so the fan-out is
+    bounded by the row's lists; a row with no artist ids still counts for its
+    labels' releases. Both distinct counts are combined map-side, so a label
+    on a large share of all releases is merged on every task before the shuffle.
+    """
+    labelled = unnest_ids(releases, LABEL_ID, "label_id", keep=[RELEASE_ID, ARTIST_ID], drop_empty=True)
+    artist_ids = F.filter(id_list(ARTIST_ID), lambda x: x != F.lit(""))
+    credited = labelled.select("label_id", RELEASE_ID, F.explode_outer(artist_ids).alias("artist_id"))
+    return credited.groupBy("label_id").agg(
+        F.count_distinct("artist_id").alias("artists"), F.count_distinct(RELEASE_ID).alias("releases")
+    )
+
+
+def release_master_versions(releases: DataFrame) -> DataFrame:
+    """Per non-blank master id: distinct releases and how many of them are flagged as the main release.
+
+    A consistent master has exactly one main release; ``main_releases`` of 0 or
+    more than 1 points at a flag to correct. The flag counts when it is the
+    text ``true``.
+    """
+    main = F.when(F.col(MAIN_RELEASE) == F.lit("true"), F.col(RELEASE_ID))
+    return filter_not_blank(releases, MASTER_ID).groupBy(MASTER_ID).agg(
+        F.count_distinct(RELEASE_ID).alias("releases"), F.count_distinct(main).alias("main_releases")
+    )
+
+
+def extraartist_role_counts(releases: DataFrame) -> DataFrame:
+    """Distinct releases per single credited role of the extra artists.
+
+    The role cell lists one value per credit (an array, or plain text), and one
+    value may join several roles with commas (``Producer, Vocals``), so every
+    value is split at its commas and trimmed of spaces; '' roles are dropped.
+    """
+    values = unnest_values(releases, EXTRA_ROLE, "_value", keep=[RELEASE_ID])
+    roles = explode_rows(values, [RELEASE_ID], F.split(F.col("_value"), ",", -1), "_role")
+    trimmed = roles.select(RELEASE_ID, F.trim(F.col("_role")).alias("role")).where(F.col("role") != F.lit(""))
+    return group_count_distinct(trimmed, ["role"], RELEASE_ID, "releases")
+
+
 def normalized_country_counts(releases: DataFrame) -> DataFrame:
     """Distinct releases per country ignoring case and surrounding white space, with raw spellings."""
     folded = F.lower(F.regexp_replace(F.col(COUNTRY), r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
@@ -289,6 +334,18 @@ def run_style_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return style_value_counts(read_releases(spark, data_dir))
 
 
+def run_label_artist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return label_artist_counts(read_releases(spark, data_dir))
+
+
+def run_release_master_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return release_master_versions(read_releases(spark, data_dir))
+
+
+def run_extraartist_role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extraartist_role_counts(read_releases(spark, data_dir))
+
+
 def run_normalized_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized_country_counts(read_releases(spark, data_dir))
 
@@ -376,6 +433,25 @@ RELEASE_ARTIST_PAIRS_SQL = (
 )
 ARTIST_RELEASE_COUNTS_SQL = _id_counts_sql(ARTIST_ID, "artist_id")
 LABEL_RELEASE_COUNTS_SQL = _id_counts_sql(LABEL_ID, "label_id")
+LABEL_ARTIST_COUNTS_SQL = (
+    f"WITH l AS (SELECT * FROM {_ids_sql('releases', LABEL_ID, f'{RELEASE_ID}, {ARTIST_ID}', 'label_id')} "
+    "WHERE label_id <> ''), "
+    f"a AS (SELECT label_id, unnest({rs.id_list(ARTIST_ID)}) AS artist_id FROM l) "
+    f"SELECT r.label_id, coalesce(c.artists, 0) AS artists, r.releases FROM "
+    f"(SELECT label_id, count(DISTINCT {RELEASE_ID}) AS releases FROM l GROUP BY 1) r LEFT JOIN "
+    "(SELECT label_id, count(DISTINCT artist_id) AS artists FROM a WHERE artist_id <> '' GROUP BY 1) c "
+    "ON r.label_id = c.label_id"
+)
+RELEASE_MASTER_VERSIONS_SQL = (
+    f"SELECT {MASTER_ID}, count(DISTINCT {RELEASE_ID}) AS releases, "
+    f"count(DISTINCT CASE WHEN {MAIN_RELEASE} = 'true' THEN {RELEASE_ID} END) AS main_releases FROM releases "
+    f"WHERE {MASTER_ID} IS NOT NULL AND {MASTER_ID} <> '' GROUP BY 1"
+)
+EXTRAARTIST_ROLE_COUNTS_SQL = (
+    f"SELECT role, count(DISTINCT {RELEASE_ID}) AS releases FROM "
+    f"(SELECT {RELEASE_ID}, unnest(list_transform(string_split(v, ','), lambda x: trim(x))) AS role FROM "
+    f"(SELECT {RELEASE_ID}, unnest({rs.value_list(EXTRA_ROLE)}) AS v FROM releases)) WHERE role <> '' GROUP BY 1"
+)
 GENRE_VALUE_COUNTS_SQL = _value_counts_sql(GENRE, "genre")
 STYLE_VALUE_COUNTS_SQL = _value_counts_sql(STYLE, "style")
 NORMALIZED_COUNTRY_COUNTS_SQL = (

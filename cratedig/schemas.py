@@ -52,6 +52,9 @@ RELEASED = "releases_release_released"
 DURATIONS = "tracklist_track_duration"
 STATUS = "releases_release_status"
 LABEL_ID = "release_labels_label_id"
+MASTER_ID = "releases_release_master_id"
+MAIN_RELEASE = "releases_release_master_id_is_main_release"
+EXTRA_ROLE = "extraartists_artist_role"
 GROUPS = "artist_groups_name_id"
 MEMBERS = "artist_members_name_id"
 ALIASES = "artist_aliases_name_id"

@@ -21,6 +21,9 @@ CASES = [
     (cat.run_release_artist_pairs, cat.RELEASE_ARTIST_PAIRS_SQL),
     (cat.run_artist_release_counts, cat.ARTIST_RELEASE_COUNTS_SQL),
     (cat.run_label_release_counts, cat.LABEL_RELEASE_COUNTS_SQL),
+    (cat.run_label_artist_counts, cat.LABEL_ARTIST_COUNTS_SQL),
+    (cat.run_release_master_versions, cat.RELEASE_MASTER_VERSIONS_SQL),
+    (cat.run_extraartist_role_counts, cat.EXTRAARTIST_ROLE_COUNTS_SQL),
     (cat.run_genre_value_counts, cat.GENRE_VALUE_COUNTS_SQL),
     (cat.run_style_value_counts, cat.STYLE_VALUE_COUNTS_SQL),
     (cat.run_normalized_country_counts, cat.NORMALIZED_COUNTRY_COUNTS_SQL),
@@ -115,3 +118,34 @@ def test_top_artist_per_country_tie_breaks_on_name(spark):
 def test_readers_keep_declared_order(spark, sf001):
     assert len(read_releases(spark, sf001).columns) == 50
     assert len(read_artists(spark, sf001).columns) == 13
+
+
+def _hand_made_releases(spark):
+    """Hand-made releases for the label, master and role reports, odd cells included."""
+    from pyspark.sql import functions as F
+
+    from cratedig.schemas import RELEASE_COLUMNS
+
+    cols = ["releases_release_id", "artists_artist_id", "release_labels_label_id", "releases_release_master_id",
+            "releases_release_master_id_is_main_release", "extraartists_artist_role"]
+    rows = [
+        ("1", "[10,20]", "[1,2]", "100", "true", '["Producer, Vocals","Mixed By"]'),
+        ("1", "[10,20]", "[1,2]", "100", "true", '["Producer, Vocals","Mixed By"]'),
+        ("2", "10", "1", "100", "false", "Drums , "),
+        ("3", None, "[1]", "200", "false", None),
+        ("4", '["",30]', "", "", "true", '["", "Producer"]'),
+        ("5", "40", None, None, None, "[]"),
+        ("6", "[]", "[3]", "300", "TRUE", "Mixed By,,Mixed By"),
+    ]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    return df.select(*[F.col(c) if c in cols else F.lit(None).cast("string").alias(c) for c in RELEASE_COLUMNS])
+
+
+def test_label_master_and_role_reports_by_hand(spark):
+    rel = _hand_made_releases(spark)
+    labels = sorted(tuple(r) for r in cat.label_artist_counts(rel).collect())
+    assert labels == [("1", 2, 3), ("2", 2, 1), ("3", 1, 1)]
+    masters = sorted(tuple(r) for r in cat.release_master_versions(rel).collect())
+    assert masters == [("100", 2, 1), ("200", 1, 0), ("300", 1, 0)]
+    roles = sorted(tuple(r) for r in cat.extraartist_role_counts(rel).collect())
+    assert roles == [("Drums", 1), ("Mixed By", 2), ("Producer", 2), ("Vocals", 1)]

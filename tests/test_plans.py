@@ -22,6 +22,9 @@ REPORTS = [
     join_reports.run_artist_groups_full,
     join_reports.run_artist_group_counts,
     catalogue.run_release_artist_pairs,
+    catalogue.run_label_artist_counts,
+    catalogue.run_release_master_versions,
+    catalogue.run_extraartist_role_counts,
     catalogue.run_style_value_counts,
     catalogue.run_style_cooccurrence,
     catalogue.run_artist_collaborations,
