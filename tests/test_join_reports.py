@@ -9,7 +9,7 @@ from cratedig.operators.multivalue import unnest_ids
 from cratedig.operators.synopsis import join_synopsis
 from cratedig.plans import join_reports as jr
 from cratedig.plans.sampling_jobs import sample_and_synopsis
-from cratedig.schemas import ARTIST_ID, RELEASE_COLUMNS
+from cratedig.schemas import ARTIST_COLUMNS, ARTIST_ID, RELEASE_COLUMNS
 from cratedig.sources.tables import read_artists, read_releases
 from tests.support import as_multiset, assert_same_rows
 
@@ -72,3 +72,57 @@ def test_golden_join_reports(spark):
     assert [tuple(r) for r in jr.artist_groups(rel, art).collect()] == [("Ash", 2, 3), ("", 1, 1), ("Ash", 1, 1)]
     sample = rel.where(F.col("releases_release_id").isin("2", "6"))
     assert sorted(r.artists_artist_id for r in join_synopsis(sample, ARTIST_ID, art, ARTIST_ID).collect()) == ["10", "20"]
+
+
+def _hot_artist_tables(spark):
+    """Made-up releases where artist 1 is credited on every release (a third alone, the rest with one other)."""
+    i = F.col("id")
+    other = (i % 200 + 2).cast("string")
+    rel = spark.range(3000).select(
+        i.cast("string").alias("releases_release_id"),
+        F.when(i % 3 == 0, F.lit("1")).otherwise(F.concat(F.lit("[1,"), other, F.lit("]"))).alias("artists_artist_id"),
+        (i % 7).cast("string").alias("release_genres_genre"),
+        (i % 5).cast("string").alias("releases_release_country"),
+    )
+    rel = rel.select(*[F.col(c) if c in rel.columns else F.lit(None).cast("string").alias(c) for c in RELEASE_COLUMNS])
+    art = spark.range(1, 203).select(
+        F.col("id").cast("string").alias("artists_artist_id"),
+        F.concat(F.lit("n"), F.col("id")).alias("artists_artist_name"),
+        F.lit("[900]").alias("artist_groups_name_id"),
+    )
+    art = art.select(*[F.col(c) if c in art.columns else F.lit(None).cast("string").alias(c) for c in ARTIST_COLUMNS])
+    return rel, art
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.mark.parametrize("report,split", [(jr.genre_artist, True), (jr.artist_groups, True), (jr.artist_country, False)],
+                         ids=["genre_artist", "artist_groups", "artist_country"])
+def test_hot_artist_is_split_or_combined_before_the_join(spark, report, split):
+    rel, art = _hot_artist_tables(spark)
+    expected = [tuple(r) for r in report(rel, art).collect()]
+    previous = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        df = report(rel, art)
+        got = [tuple(r) for r in df.collect()]
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == expected
+    assert "SortMergeJoin" in plan
+    # The hot id's join partition is split across tasks, unless the report
+    # aggregates per artist before joining so no hot key reaches the join.
+    assert ("SortMergeJoin(skew=true)" in plan) == split
