@@ -6,6 +6,10 @@ export parser and appends the rows, tagged with their file name, to the
 release table. A file name that was already loaded adds nothing, and when two
 copies of one name arrive together only one physical file is read, so a file
 is loaded exactly once even when it arrives again or a batch is replayed.
+
+The table is partitioned by ``source_file``: the table itself records which
+files are loaded (a replayed batch sees its own committed append), and
+finding them lists one folder per file instead of reading every loaded row.
 """
 
 from __future__ import annotations
@@ -13,16 +17,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.schemas import RELEASE_COLUMNS
+from cratedig.schemas import RELEASE_COLUMNS, string_schema
 from cratedig.sources.dump import parse_dump
 from cratedig.streaming.runner import run_available
 
 RELEASE_FILES = "releases\\_%.csv"
+SOURCE_FILE = "source_file"
+TABLE_SCHEMA = string_schema(RELEASE_COLUMNS + [SOURCE_FILE])
+
+
+def _read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The loaded table; the declared schema keeps ``source_file`` a string whatever the file names look like."""
+    return spark.read.schema(TABLE_SCHEMA).parquet(table)
 
 
 def _loaded_files(spark: SparkSession, table: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(table).select("source_file").distinct()
+        return _read_table(spark, table).select(SOURCE_FILE).distinct()
     except Exception as exc:  # no table before the first append
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
@@ -38,8 +49,8 @@ def dump_batch_handler(spark: SparkSession, table: str):
         if loaded is not None:
             one_copy = one_copy.join(loaded.withColumnRenamed("source_file", "file_name"), "file_name", "left_anti")
         parsed = parse_dump(one_copy.select("file_name", "line_no", "line"), RELEASE_FILES, RELEASE_COLUMNS)
-        rows = parsed.select(*RELEASE_COLUMNS, F.col("_file_name").alias("source_file"))
-        rows.write.mode("append").parquet(table)
+        rows = parsed.select(*RELEASE_COLUMNS, F.col("_file_name").alias(SOURCE_FILE))
+        rows.write.mode("append").partitionBy(SOURCE_FILE).parquet(table)
         batch.unpersist()
 
     return handle
@@ -50,5 +61,5 @@ def load_dump_stream(spark: SparkSession, lines: DataFrame, table: str, checkpoi
     run_available(lines, checkpoint, dump_batch_handler(spark, table))
     loaded = _loaded_files(spark, table)
     if loaded is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in RELEASE_COLUMNS + ["source_file"]))
-    return spark.read.parquet(table)
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    return _read_table(spark, table)

@@ -70,3 +70,21 @@ def test_registered_counts_match_sql(spark, sf001):
 
     assert_same_rows(jobs.run_streaming_style_counts(spark, sf001), STYLE_COUNTS_SQL, sf001)
     assert_same_rows(jobs.run_streaming_credit_country_counts(spark, sf001), CREDIT_COUNTRY_COUNTS_SQL, sf001)
+
+
+def test_loaded_file_check_reads_no_row_data(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from cratedig.schemas import RELEASE_COLUMNS
+    from cratedig.streaming.dump_load import SOURCE_FILE, _loaded_files
+
+    table = os.path.join(tmp_dir, "loaded")
+    rows = spark.range(4).select(
+        *[F.lit("x").alias(c) for c in RELEASE_COLUMNS],
+        F.when(F.col("id") < 2, F.lit("releases_1.csv")).otherwise(F.lit("007")).alias(SOURCE_FILE),
+    )
+    rows.write.partitionBy(SOURCE_FILE).parquet(table)
+    loaded = _loaded_files(spark, table)
+    assert sorted(r[0] for r in loaded.collect()) == ["007", "releases_1.csv"]
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<>" in plan
