@@ -65,10 +65,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_
     round's edges are written under ``work_dir`` (a fresh folder on shared storage).
     """
     current = _written(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct(), f"{work_dir}/round-0")
+    # The input is tested only after the first round: a star forest is a fixed
+    # point of a round, so the rare input that already is one costs one round,
+    # while every other input saves a convergence job.
     for round_no in range(1, max_rounds + 1):
+        current = _written(_small_star(_large_star(current)), f"{work_dir}/round-{round_no}")
         if _is_star_forest(current):
             break
-        current = _written(_small_star(_large_star(current)), f"{work_dir}/round-{round_no}")
     else:
         raise RuntimeError("connected components did not converge")
     labels = _both_ways(current).groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component"))

@@ -123,3 +123,22 @@ def test_misra_gries_laws_across_many_small_batches(spark):
         if c > error * n:
             assert name in got
     assert "hot" in got
+
+
+@pytest.mark.parametrize(
+    "edges,nodes,want",
+    [
+        ([], [5], {5: (5, 1)}),
+        ([(2, 1)], [1, 2], {1: (1, 2), 2: (1, 2)}),
+        ([(1, 2), (1, 3), (1, 4)], [1, 2, 3, 4, 9], {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 9: (9, 1)}),
+        ([(4, 3), (3, 2), (2, 1), (6, 6)], [6], {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 6: (6, 1)}),
+    ],
+    ids=["isolated", "one_edge", "star_already", "path_and_loop"],
+)
+def test_components_of_small_graphs(spark, tmp_dir, edges, nodes, want):
+    from cratedig.operators.graph import connected_components
+
+    e = spark.createDataFrame(edges, "a bigint, b bigint")
+    all_nodes = spark.createDataFrame([(n,) for n in nodes] + [(x,) for pair in edges for x in pair], "node bigint")
+    got = {r.node: (r.component, r.component_size) for r in connected_components(all_nodes, e, tmp_dir + "/cc").collect()}
+    assert got == want
