@@ -88,3 +88,19 @@ def test_loaded_file_check_reads_no_row_data(spark, tmp_dir):
     assert sorted(r[0] for r in loaded.collect()) == ["007", "releases_1.csv"]
     plan = loaded._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<>" in plan
+
+
+def test_replayed_batch_is_read_once_and_nothing_is_removed(spark, tmp_dir):
+    from cratedig.streaming.runner import latest_version, write_versioned
+
+    path = os.path.join(tmp_dir, "versions")
+    first = spark.createDataFrame([("a", 1)], "k string, v long")
+    second = spark.createDataFrame([("a", 2), ("b", 1)], "k string, v long")
+    write_versioned(first, path, 0)
+    write_versioned(second, path, 1)
+    write_versioned(second, path, 1)  # the same batch written again after a restart
+    assert sorted(tuple(r) for r in latest_version(spark, path).collect()) == [("a", 2), ("b", 1)]
+    assert sorted(tuple(r) for r in latest_version(spark, path, before=1).collect()) == [("a", 1)]
+    assert latest_version(spark, path, before=0) is None
+    assert len(os.listdir(os.path.join(path, "batch_id=1"))) == 2
+    assert latest_version(spark, os.path.join(tmp_dir, "missing")) is None
