@@ -1,0 +1,50 @@
+"""Connected components of a link table by alternating large-star and small-star rounds."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cratedig.sources.kept import keep
+
+
+def _contents(edges: DataFrame) -> tuple:
+    """Number and order-free hash of a table's edges; equal for equal tables."""
+    return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(node, other))")).first())
+
+
+def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """The smallest id reachable from every id that occurs in ``links`` (a, b).
+
+    Links have no direction; repeated links, links of an id to itself and null
+    ends are allowed and ignored. An id on self-links alone is not returned.
+
+    Large-star hangs each node's greater neighbours on its smallest neighbour,
+    small-star its smaller ones, until every node hangs on its component's
+    smallest id. A round works on the smallest neighbours only, which are
+    combined before the shuffle, so a node with very many links is never
+    gathered. Rounds are written to the shared work folder, which cuts the
+    lineage and lets adaptive execution split joins on such nodes.
+    """
+    pairs = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    edges = keep(spark, pairs.distinct(), "links")
+    before, now = None, _contents(edges)
+    while before != now:
+        edges = keep(spark, _small_star(_large_star(spark, edges)), "links")
+        before, now = now, _contents(edges)
+    return edges.select("node", F.col("other").alias("component")).union(
+        edges.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
+    )
+
+
+def _large_star(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    smallest = keep(spark, both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")), "smallest")
+    hung = both.where("other > node").join(smallest, "node")
+    return hung.select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("node").agg(F.min("other").alias("least"))
+    hung = edges.join(smallest, "node").where("other != least").select(F.col("other").alias("node"), F.col("least").alias("other"))
+    return hung.union(smallest.select("node", F.col("least").alias("other"))).distinct()
