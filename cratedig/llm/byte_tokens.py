@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -130,15 +131,19 @@ class ByteEncoder:
         self._memo = WordMemo(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for word in words:
-            if LATIN_WORD.fullmatch(word):  # one pre-token, so the model alone gives its ids
-                letters = word.encode("utf-8").decode("latin-1").translate(self._letters)
-                ids.append([t.id for t in self._model.tokenize(letters)])
+        latin = [LATIN_WORD.fullmatch(w) is not None for w in words]
+        # A Latin word is one pre-token, so the model alone gives its ids, from the letters of its bytes.
+        letters = "\n".join(compress(words, latin)).encode("utf-8").decode("latin-1").translate(self._letters)
+        spelled = iter(letters.split(self._letters[ord("\n")]))
+        ids, lengths = [], []
+        for word, one in zip(words, latin, strict=True):
+            if one:
+                found = [t.id for t in self._model.tokenize(next(spelled))]
             else:
-                ids.append(self._tokenizer.encode(word, add_special_tokens=False).ids)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for word in ids for i in word), np.int32, lengths.sum()), lengths
+                found = self._tokenizer.encode(word, add_special_tokens=False).ids
+            ids += found
+            lengths.append(len(found))
+        return np.array(ids, np.int32), np.array(lengths, np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one flat array, and each text's number of ids."""

@@ -18,7 +18,7 @@ SLICE_CHARS = 2_000_000
 
 # Words remembered by a worker before it starts afresh, and the longest word
 # that counts as one: a longer one takes the room of several.
-MEMO_CHARS = 6_000_000
+MEMO_CHARS = 12_000_000
 
 
 def text_slices(texts: list[str], size: int = SLICE_CHARS) -> Iterator[list[str]]:
