@@ -111,11 +111,11 @@ def text_measures(text: Column) -> Column:
 # What the rules measure, from the counts of a text.
 MEASURES = {
     "n_words": lambda m: m["n_words"],
-    "repeated_word_percent": lambda m: 100 * m["n_repeat_words"] / m["n_words"],
-    "mean_word_chars": lambda m: m["word_chars"] / m["n_words"],
-    "symbols_per_word": lambda m: m["n_symbols"] / m["n_words"],
-    "stop_word_share": lambda m: m["n_stop_words"] / m["n_words"],
-    "duplicate_line_share": lambda m: m["n_dup_lines"] / m["n_lines"],
+    "repeated_word_percent": lambda m: F.try_divide(100 * m["n_repeat_words"], m["n_words"]),
+    "mean_word_chars": lambda m: F.try_divide(m["word_chars"], m["n_words"]),
+    "symbols_per_word": lambda m: F.try_divide(m["n_symbols"], m["n_words"]),
+    "stop_word_share": lambda m: F.try_divide(m["n_stop_words"], m["n_words"]),
+    "duplicate_line_share": lambda m: F.try_divide(m["n_dup_lines"], m["n_lines"]),
 }
 
 
