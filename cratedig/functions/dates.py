@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cratedig.functions.multivalue import json_elements
 
-_DATE_FORMS = r"^([0-9]{4})(?:([-/])([0-9]{2})\2([0-9]{2}))?$"
+_DATE_FORMS = r"^([0-9]{4})(?:([-/])([0-9]{2})\2([0-9]{2}))?\z"
 
 
 def year_prefix(c) -> Column:
@@ -43,8 +43,8 @@ def track_seconds(e: Column) -> Column:
     """Seconds of one track duration, m:ss or h:mm:ss after trimming spaces, else null."""
     t = F.trim(e)
     parts = F.split(t, ":")
-    short = t.rlike(r"^[0-9]+:[0-5][0-9]$")
-    long = t.rlike(r"^[0-9]+:[0-5][0-9]:[0-5][0-9]$")
+    short = t.rlike(r"^[0-9]+:[0-5][0-9]\z")
+    long = t.rlike(r"^[0-9]+:[0-5][0-9]:[0-5][0-9]\z")
     return (
         F.when(short, parts[0].try_cast("bigint") * 60 + parts[1].cast("bigint"))
         .when(long, parts[0].try_cast("bigint") * 3600 + parts[1].cast("bigint") * 60 + parts[2].cast("bigint"))

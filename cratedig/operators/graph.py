@@ -11,6 +11,8 @@ execution's skew-join splitting.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of each node to the node's smallest neighbourhood member."""
+def _large_star(edges: DataFrame, path: str) -> DataFrame:
+    """Link every larger neighbour of each node to the node's smallest neighbourhood member.
+
+    The minima are written to ``path`` and read back: a join with a stored table
+    can be split on a hub, one with an aggregate on the same key can't.
+    """
     d = _both_ways(edges)
-    mins = d.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    mins = _written(d.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")), path)
     out = d.join(mins, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return out.where(F.col("a") != F.col("b")).distinct()
 
@@ -57,7 +63,7 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """Label every node with the smallest node of its component, plus the component size.
 
     ``nodes`` has one column ``node`` (bigint); ``edges`` has ``a`` and ``b``
@@ -68,16 +74,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_
     # The input is tested only after the first round: a star forest is a fixed
     # point of a round, so the rare input that already is one costs one round,
     # while every other input saves a convergence job.
-    for round_no in range(1, max_rounds + 1):
-        current = _written(_small_star(_large_star(current)), f"{work_dir}/round-{round_no}")
+    for round_no in count(1):
+        hung = _large_star(current, f"{work_dir}/minima-{round_no}")
+        current = _written(_small_star(hung), f"{work_dir}/round-{round_no}")
         if _is_star_forest(current):
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = _both_ways(current).groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component"))
     all_nodes = nodes.select("node").distinct()
     labelled = all_nodes.join(labels.withColumnRenamed("a", "node"), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = _written(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), f"{work_dir}/sizes")
     return labelled.join(sizes, "component").select("node", "component", "component_size")

@@ -29,9 +29,6 @@ _P = "_sample_priority"
 _B = "_sample_bucket"
 _S = "_sample_stratum"
 
-# Largest number of strata whose cut table is broadcast to every task.
-MAX_BROADCAST_STRATA = 1_000_000
-
 
 def priority(seed: int, id_columns: Sequence[str]) -> Column:
     """A pseudo-random 64-bit priority per row, fixed by the seed and the row identity."""
@@ -123,6 +120,7 @@ def stratified_sample(
     rows drawn from it). A null stratum value is a stratum of its own. The
     per-stratum cut is found with the bucket histogram described above, so a
     stratum holding most of the table is never sorted or gathered in one task.
+    ``k <= 0`` gives no rows.
     """
     key = F.coalesce(F.concat(F.lit("="), stratum), F.lit("null"))
     p = priority(seed, id_columns)
@@ -144,19 +142,16 @@ def stratified_sample(
         .where(F.col("rank") == F.col("need"))
         .select(_S, "cut_bucket", F.struct(*order).alias("cut"))
     )
-    info = sizes.join(cuts, on=_S, how="left").cache()
-    if info.count() <= MAX_BROADCAST_STRATA:
-        info = F.broadcast(info)
-    joined = with_key.join(info, on=_S)
+    joined = with_key.join(sizes.join(cuts, on=_S, how="left"), on=_S)
     cut_fields = [F.col(f"cut.{_P}")] + [F.col(f"cut.{c}") for c in id_columns]
     keep = (
         F.col("cut_bucket").isNull()
         | (F.col(_B) < F.col("cut_bucket"))
         | ((F.col(_B) == F.col("cut_bucket")) & _at_or_before(order, cut_fields))
     )
-    drawn = F.least(F.col("stratum_rows"), F.lit(k))
+    drawn = F.least(F.col("stratum_rows"), F.lit(max(k, 1)))
     return (
-        joined.where(keep)
+        joined.where(keep if k > 0 else F.lit(False))
         .withColumn("weight", F.col("stratum_rows").cast("double") / drawn.cast("double"))
         .drop(_S, _P, _B, "cut_bucket", "cut")
     )

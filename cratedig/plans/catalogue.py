@@ -151,16 +151,13 @@ def normalized_country_counts(releases: DataFrame) -> DataFrame:
 
 def _pairs(values: Column, a: str, b: str) -> Column:
     """Every unordered pair of two different list values, smaller value first."""
-    vals = F.array_sort(F.array_distinct(values))
-    return F.flatten(
-        F.transform(
-            vals,
-            lambda x, i: F.transform(
-                F.slice(vals, i + 2, F.greatest(F.size(vals), F.lit(1))),
-                lambda y: F.struct(x.alias(a), y.alias(b)),
-            ),
-        )
-    )
+
+    def pairs_of(vals: Column) -> Column:
+        rest = lambda i: F.slice(vals, i + 2, F.greatest(F.size(vals), F.lit(1)))
+        return F.flatten(F.transform(vals, lambda x, i: F.transform(rest(i), lambda y: F.struct(x.alias(a), y.alias(b)))))
+
+    # Bound as the element of a one-element array, the list is parsed once, not once per value.
+    return F.transform(F.array(F.array_sort(F.array_distinct(values))), pairs_of)[0]
 
 
 def style_cooccurrence(releases: DataFrame) -> DataFrame:
@@ -258,7 +255,7 @@ def credited_name_mismatches(releases: DataFrame, artists: DataFrame) -> DataFra
     plain = F.array(F.struct(F.col(ARTIST_ID).alias("id"), F.col(ARTIST_NAME).alias("name")))
     credits = (
         F.when(ids.isNotNull() & names.isNotNull() & (F.size(ids) == F.size(names)), zipped)
-        .when(F.col(ARTIST_ID).rlike("^[0-9]+$") & ~is_json_array(ARTIST_NAME), plain)
+        .when(F.col(ARTIST_ID).rlike(r"^[0-9]+\z") & ~is_json_array(ARTIST_NAME), plain)
     )
     # An outer explode keeps the optimizer from repeating the two JSON parses in
     # an inferred non-empty filter; the row it adds for no credits has no position.

@@ -37,7 +37,7 @@ def genre_features(releases: DataFrame) -> DataFrame:
         _tagged(value_list(STYLE), "style"),
         _tagged(value_list(FORMAT), "format"),
         F.when(not_blank(country), F.array(F.concat(F.lit("country="), country))).otherwise(F.array()),
-        F.when(year.rlike("^[0-9]{4}$"), F.array(F.concat(F.lit("year="), year), F.concat(F.lit("decade="), F.substring(year, 1, 3))))
+        F.when(year.rlike(r"^[0-9]{4}\z"), F.array(F.concat(F.lit("year="), year), F.concat(F.lit("decade="), F.substring(year, 1, 3))))
         .otherwise(F.array()),
     )
     first_genre = F.get(value_list(GENRE), 0)

@@ -44,6 +44,11 @@ def as_report_rows(result: DataFrame, report: str, source: str, measure: str) ->
     )
 
 
+def single_row_measures(result: DataFrame, report: str, source: str) -> list[DataFrame]:
+    """Every column of a one-row report as a long row of its own."""
+    return [as_report_rows(result.select(measure), report, source, measure) for measure in result.columns]
+
+
 def single_table_reports(releases: DataFrame, source: str) -> DataFrame:
     """The eight single-table reports over one releases table, as long rows."""
     parts = [
@@ -53,12 +58,8 @@ def single_table_reports(releases: DataFrame, source: str) -> DataFrame:
         as_report_rows(sample_reports.top_artists_for_style(releases), "top_artists_for_style", source, "release_count"),
         as_report_rows(sample_reports.artists_by_genre_count(releases), "artists_by_genre_count", source, "genre_count"),
         as_report_rows(sample_reports.top_artists_for_country(releases), "top_artists_for_country", source, "cnt"),
-        as_report_rows(sample_reports.avg_tracks(releases).select("avg_tracks_exact"), "avg_tracks", source,
-                       "avg_tracks_exact"),
-        as_report_rows(
-            sample_reports.releases_per_year(releases).select("avg_releases_per_year_exact"),
-            "releases_per_year", source, "avg_releases_per_year_exact",
-        ),
+        *single_row_measures(sample_reports.avg_tracks(releases), "avg_tracks", source),
+        *single_row_measures(sample_reports.releases_per_year(releases), "releases_per_year", source),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -146,9 +146,8 @@ ARTIST_GROUP_COUNTS_SQL = (
 )
 
 ARTIST_GROUPS_SQL = (
-    f"WITH ag AS ({ARTIST_GROUP_COUNTS_SQL}), "
-    f"gr AS (SELECT DISTINCT cid, {RELEASE_ID} FROM {_CREDITS} WHERE cid <> '') "
-    f"SELECT ag.{ARTIST_NAME}, ag.cnt_groups, count(DISTINCT gr.{RELEASE_ID}) AS total_releases "
-    f"FROM ag JOIN gr ON ag.{ARTIST_ID} = gr.cid GROUP BY 1, 2 "
+    f"SELECT member.{ARTIST_NAME}, member.cnt_groups, count(DISTINCT credit.{RELEASE_ID}) AS total_releases "
+    f"FROM {_CREDITS} credit, ({ARTIST_GROUP_COUNTS_SQL}) member "
+    f"WHERE credit.cid = member.{ARTIST_ID} AND credit.cid <> '' GROUP BY ALL "
     f"ORDER BY 3 DESC, 1 ASC NULLS LAST, 2 ASC NULLS LAST LIMIT 10"
 )

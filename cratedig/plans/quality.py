@@ -84,9 +84,9 @@ def validation_reason(df: DataFrame) -> Column:
     for c in ARRAY_COLUMNS:
         bad_array = bad_array | (F.coalesce(F.col(c).rlike(r"^\s*\["), F.lit(False)) & ~is_json_array(c))
     ids, names = json_elements(ARTIST_ID), json_elements(ARTIST_NAME)
-    date_ok = F.col(RELEASED).rlike(r"^[0-9]{4}$") | F.col(RELEASED).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    date_ok = F.col(RELEASED).rlike(r"^[0-9]{4}\z") | F.col(RELEASED).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     return (
-        F.when(~F.coalesce(F.col(RELEASE_ID).rlike(r"^[0-9]+$"), F.lit(False)), F.lit("bad_id"))
+        F.when(~F.coalesce(F.col(RELEASE_ID).rlike(r"^[0-9]+\z"), F.lit(False)), F.lit("bad_id"))
         .when(F.col(STATUS).isNotNull() & ~F.col(STATUS).isin(*STATUSES), F.lit("bad_status"))
         .when(bad_array, F.lit("bad_array"))
         .when(ids.isNotNull() & names.isNotNull() & (F.size(ids) != F.size(names)), F.lit("credit_mismatch"))

@@ -37,7 +37,7 @@ def approx_top_artist_names(releases: DataFrame, k: int = 20, error: float = 0.0
 def _valid_id(c: Column) -> Column:
     """An id trimmed of spaces as a bigint when it is ASCII digits that fit, else null."""
     t = F.trim(c)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def artist_links(artists: DataFrame) -> tuple[DataFrame, DataFrame]:

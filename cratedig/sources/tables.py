@@ -45,20 +45,23 @@ def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dump_lines").select("file_name", "line_no", "line")
 
 
-def with_row_position(df: DataFrame) -> DataFrame:
-    """Add the file path and row index of each row of a file scan.
+def with_row_position(df: DataFrame, name: str) -> DataFrame:
+    """Add the file and row index of each row of a scan of the table ``name``.
+
+    The file is named from the table's folder down, so a copy of the table in
+    another place has the same positions.
 
     Must be applied directly to a DataFrame returned by a file reader, where
     Spark exposes the ``_metadata`` column.
     """
     return df.select(
         "*",
-        F.col("_metadata.file_path").alias(ROW_FILE),
+        F.substring_index("_metadata.file_path", f"/{name}.parquet", -1).alias(ROW_FILE),
         F.col("_metadata.row_index").alias(ROW_INDEX),
     )
 
 
 def read_releases_with_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The releases table plus the hidden position columns used for sampling."""
-    raw = with_row_position(read_table(spark, data_dir, "releases"))
+    raw = with_row_position(read_table(spark, data_dir, "releases"), "releases")
     return raw.select(*RELEASE_COLUMNS, *ROW_ID_COLUMNS)

@@ -1,15 +1,11 @@
 """Loading release export files as they arrive.
 
-The stream delivers export lines (file_name, line_no, line, source_path) of
-files that arrive whole. Each micro-batch parses its files with the tolerant
-export parser and appends the rows, tagged with their file name, to the
-release table. A file name that was already loaded adds nothing, and when two
-copies of one name arrive together only one physical file is read, so a file
-is loaded exactly once even when it arrives again or a batch is replayed.
-
-The table is partitioned by ``source_file``: the table itself records which
-files are loaded (a replayed batch sees its own committed append), and
-finding them lists one folder per file instead of reading every loaded row.
+The stream delivers export lines (file_name, line_no, line). A file may be
+stored in several parts, and its parts may arrive in different batches, while
+its records may span lines of two parts. So each micro-batch only stores its
+lines, and the files are parsed from all stored lines once the stream has
+caught up. A line is identified by its file name and number: one that arrives
+again, with a repeated file or a replayed batch, counts once.
 """
 
 from __future__ import annotations
@@ -19,47 +15,21 @@ from pyspark.sql import functions as F
 
 from cratedig.schemas import RELEASE_COLUMNS, string_schema
 from cratedig.sources.dump import parse_dump
-from cratedig.streaming.runner import run_available
+from cratedig.streaming.runner import committed_versions, run_available, write_versioned
 
 RELEASE_FILES = "releases\\_%.csv"
 SOURCE_FILE = "source_file"
 TABLE_SCHEMA = string_schema(RELEASE_COLUMNS + [SOURCE_FILE])
 
 
-def _read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The loaded table; the declared schema keeps ``source_file`` a string whatever the file names look like."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table)
-
-
-def _loaded_files(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return _read_table(spark, table).select(SOURCE_FILE).distinct()
-    except Exception as exc:  # no table before the first append
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def dump_batch_handler(spark: SparkSession, table: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        first_copy = batch.groupBy("file_name").agg(F.min("source_path").alias("source_path"))
-        one_copy = batch.join(first_copy, ["file_name", "source_path"], "left_semi")
-        loaded = _loaded_files(spark, table)
-        if loaded is not None:
-            one_copy = one_copy.join(loaded.withColumnRenamed("source_file", "file_name"), "file_name", "left_anti")
-        parsed = parse_dump(one_copy.select("file_name", "line_no", "line"), RELEASE_FILES, RELEASE_COLUMNS)
-        rows = parsed.select(*RELEASE_COLUMNS, F.col("_file_name").alias(SOURCE_FILE))
-        rows.write.mode("append").partitionBy(SOURCE_FILE).parquet(table)
-        batch.unpersist()
-
-    return handle
-
-
 def load_dump_stream(spark: SparkSession, lines: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Append every newly arrived release export file to ``table``; return the table."""
-    run_available(lines, checkpoint, dump_batch_handler(spark, table))
-    loaded = _loaded_files(spark, table)
-    if loaded is None:
+    """Store every newly arrived line under ``table``; return the release rows of all files so far."""
+    run_available(
+        lines.select("file_name", "line_no", "line"), checkpoint, lambda batch, batch_id: write_versioned(batch, table, batch_id)
+    )
+    stored = committed_versions(spark, table)
+    if not stored:
         return spark.createDataFrame([], TABLE_SCHEMA)
-    return _read_table(spark, table)
+    arrived = spark.read.parquet(*stored.values()).dropDuplicates(["file_name", "line_no"])
+    parsed = parse_dump(arrived, RELEASE_FILES, RELEASE_COLUMNS)
+    return parsed.select(*RELEASE_COLUMNS, F.col("_file_name").alias(SOURCE_FILE))

@@ -41,27 +41,22 @@ def write_versioned(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{path}/{BATCH_ID}={batch_id}/{ATTEMPT}=a{uuid.uuid4().hex}")
 
 
+def committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of one committed attempt per batch written under ``path``.
+
+    Spark marks a finished write with a ``_SUCCESS`` file, so an attempt that
+    was cut off is passed over. Only names are listed; no data is read.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH_ID}=*/{ATTEMPT}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    folders = sorted((f.getPath().getParent().toString() for f in found or []), reverse=True)
+    return {int(folder.split(f"/{BATCH_ID}=")[-1].split("/")[0]): folder for folder in folders}
+
+
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The rows of the newest batch written under ``path`` (older than ``before`` if given)."""
-    try:
-        versions = spark.read.parquet(path)
-    except Exception as exc:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    if before is not None:
-        versions = versions.where(F.col(BATCH_ID) < before)
-    newest = (
-        versions.groupBy(BATCH_ID)
-        .agg(F.min(ATTEMPT).alias(ATTEMPT))
-        .orderBy(F.col(BATCH_ID).desc())
-        .limit(1)
-        .collect()
-    )
-    if not newest:
-        return None
-    chosen = (F.col(BATCH_ID) == newest[0][BATCH_ID]) & (F.col(ATTEMPT) == newest[0][ATTEMPT])
-    return versions.where(chosen).drop(BATCH_ID, ATTEMPT)
+    versions = {batch: folder for batch, folder in committed_versions(spark, path).items() if before is None or batch < before}
+    return spark.read.parquet(versions[max(versions)]) if versions else None
 
 
 def run_available(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],

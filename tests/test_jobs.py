@@ -1,7 +1,7 @@
 """End-to-end jobs: report rows, and agreement when the sample is the whole table."""
 
 from cratedig.plans import jobs
-from cratedig.plans.sample_reports import top_formats
+from cratedig.plans.sample_reports import avg_tracks, releases_per_year, top_formats
 from cratedig.sources.tables import read_releases
 
 
@@ -9,7 +9,9 @@ def test_sample_report_job(spark, sf0001):
     rows = jobs.sample_report_job(spark, sf0001, k=100)
     reports = {r.report for r in rows.select("report").distinct().collect()}
     assert len(reports) == 8
-    assert rows.where("report = 'avg_tracks'").count() == 1
+    measures = {r.measure for r in rows.where("report IN ('avg_tracks', 'releases_per_year')").collect()}
+    releases = read_releases(spark, sf0001)
+    assert measures == {*avg_tracks(releases).columns, *releases_per_year(releases).columns}
 
 
 def test_join_report_job_agreement_is_perfect_when_k_covers_all(spark, sf0001):

@@ -72,22 +72,28 @@ def test_registered_counts_match_sql(spark, sf001):
     assert_same_rows(jobs.run_streaming_credit_country_counts(spark, sf001), CREDIT_COUNTRY_COUNTS_SQL, sf001)
 
 
-def test_loaded_file_check_reads_no_row_data(spark, tmp_dir):
-    from pyspark.sql import functions as F
-
-    from cratedig.schemas import RELEASE_COLUMNS
-    from cratedig.streaming.dump_load import SOURCE_FILE, _loaded_files
-
-    table = os.path.join(tmp_dir, "loaded")
-    rows = spark.range(4).select(
-        *[F.lit("x").alias(c) for c in RELEASE_COLUMNS],
-        F.when(F.col("id") < 2, F.lit("releases_1.csv")).otherwise(F.lit("007")).alias(SOURCE_FILE),
-    )
-    rows.write.partitionBy(SOURCE_FILE).parquet(table)
-    loaded = _loaded_files(spark, table)
-    assert sorted(r[0] for r in loaded.collect()) == ["007", "releases_1.csv"]
-    plan = loaded._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<>" in plan
+def test_export_file_in_parts_is_loaded_whole_and_once(spark, sf001, tmp_dir):
+    from cratedig.plans.dump_jobs import load_release_dump
+    from cratedig.sources.tables import read_dump_lines
+    from cratedig.streaming.dump_load import load_dump_stream
+
+    lines = read_dump_lines(spark, sf001).where("file_name LIKE 'releases%'")
+    landing, table, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "table", "ckpt"))
+    lines.repartition(3).write.parquet(landing)
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    load_dump_stream(spark, stream, table, ckpt)
+    lines.limit(50).write.mode("append").parquet(landing)  # part of the lines arrive again
+    got = load_dump_stream(spark, stream, table, ckpt)
+    assert as_multiset(got.select(*RELEASE_COLUMNS).collect()) == as_multiset(load_release_dump(lines).collect())
+
+
+def test_attempt_that_was_cut_off_is_passed_over(spark, tmp_dir):
+    from cratedig.streaming.runner import latest_version, write_versioned
+
+    path = os.path.join(tmp_dir, "versions")
+    write_versioned(spark.range(10), path, 0)
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/batch_id=0/attempt=a0")
+    assert latest_version(spark, path).count() == 10
 
 
 def test_replayed_batch_is_read_once_and_nothing_is_removed(spark, tmp_dir):
