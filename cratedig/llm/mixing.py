@@ -32,6 +32,10 @@ TOPIC_FEATURES = 512
 # Targets are the present shares to this power: below 1, large classes give way to small ones.
 FLATTEN = 0.8
 TOLERANCE = 1e-9
+
+# Largest cell weight, where 1 is the average. Small cells would otherwise reach
+# weights beside which all other documents have next to no chance.
+MAX_WEIGHT = 2.0
 MAX_ROUNDS = 1_000
 
 
@@ -59,11 +63,13 @@ def with_topics(docs: DataFrame) -> DataFrame:
     return model.transform(features.transform(text)).select("doc_id", "source", "lang", n_words, F.col("cluster").cast("string").alias("topic"))
 
 
-def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
+def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], max_weight: float = np.inf) -> np.ndarray:
     """Weight per cell that gives each property its target shares of tokens.
 
     ``cells`` has a column of class numbers per property, ``targets`` the share
     of each class. If the targets contradict each other, the last one holds.
+    Where they ask for weights above ``max_weight``, they are met as far as
+    that allows.
     """
     weights = np.ones(len(tokens))
     for _ in range(MAX_ROUNDS):
@@ -71,7 +77,7 @@ def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray]) -> np
         for classes, target in zip(cells.T, targets, strict=True):
             held = np.bincount(classes, weights * tokens, len(target))
             factor = np.divide(target * tokens.sum(), held, out=np.ones(len(target)), where=held > 0)
-            weights = weights * factor[classes]
+            weights = np.minimum(weights * factor[classes], max_weight)
         if np.abs(weights - before).max() <= TOLERANCE * weights.max():
             break
     return weights
@@ -91,14 +97,15 @@ def _classed(documents: DataFrame) -> DataFrame:
     return documents
 
 
-def mix(spark: SparkSession, docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 1) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, max_weight: float = MAX_WEIGHT,
+        seed: int = 1) -> DataFrame:
     """Per document its classes, tokens, sampling probability, and whether the sample keeps it.
 
     ``targets`` maps source, lang or topic to wanted shares by class; classes
     not named share what is left as they do now. Without targets a property's
     shares are flattened. The cell of greatest weight is kept whole, so the
-    sample is as large as the targets allow. The draw depends on doc_id and
-    seed alone. Documents without words are kept with their cell's probability.
+    sample holds at least 1 / ``max_weight`` of all tokens, as expected value.
+    The draw depends on doc_id and seed alone. Documents without words are kept with their cell's probability.
     """
     documents = keep(spark, _classed(keep(spark, with_topics(docs), "topics")), "mixing")
     cells = documents.groupBy(*PROPERTIES).agg(F.sum("tokens").alias("tokens")).orderBy(*PROPERTIES).collect()
@@ -111,7 +118,7 @@ def mix(spark: SparkSession, docs: DataFrame, targets: Mapping[str, Mapping[str,
         _target(list(names), np.bincount(codes, tokens) / max(tokens.sum(), 1), (targets or {}).get(name))
         for name, (names, codes) in zip(PROPERTIES, coded, strict=True)
     ]
-    weights = rake(np.stack([codes for _, codes in coded], axis=1), tokens, wanted)
+    weights = rake(np.stack([codes for _, codes in coded], axis=1), tokens, wanted, max_weight)
     weights /= weights[tokens > 0].max() if tokens.any() else 1
     # One row per cell; the numbers of classes bound the table.
     table = spark.createDataFrame([(*(c[n] for n in PROPERTIES), float(w)) for c, w in zip(cells, weights, strict=True)], schema)
