@@ -27,6 +27,10 @@ SPACE_MARK = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 PUNCTUATION = ".,!?\n"
 
+# Smaller slices and memory of words than for counting, as ids and decoded texts take room too.
+SLICE_CHARS = 500_000
+MEMO_CHARS = 4_000_000
+
 # The library decodes each byte that is not valid UTF-8 to one replacement character.
 codecs.register_error("replace_each_byte", lambda e: ("�", e.start + 1))
 
@@ -116,7 +120,7 @@ class PieceCodec:
 
     def __init__(self, path: str):
         self.vocabulary = PieceVocabulary(path)
-        self._memo = WordMemo(self.vocabulary.encode_words)
+        self._memo = WordMemo(self.vocabulary.encode_words, MEMO_CHARS)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each closed by the end id, in one flat array, and each text's number of ids."""
@@ -144,7 +148,7 @@ def encode_pieces(text: Column, path: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = piece_codec(path)
         for batch in batches:
-            parts = [codec.encode(texts) for texts in text_slices(batch.to_pylist())]
+            parts = [codec.encode(texts) for texts in text_slices(batch.to_pylist(), SLICE_CHARS)]
             lengths = [n for _, some in parts for n in some.tolist()]
             ids = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in parts)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array([0, *accumulate(lengths)], pa.int32()), pa.array(ids))
