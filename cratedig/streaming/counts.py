@@ -22,14 +22,20 @@ def style_counts(releases: DataFrame) -> DataFrame:
     return filter_not_blank(releases, STYLE).groupBy(STYLE).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def credit_country_counts(releases: DataFrame, artists: DataFrame) -> DataFrame:
-    """Joined credit rows per (artist name, country cell), releases against a fixed artists table.
+def credit_id_counts(releases: DataFrame) -> DataFrame:
+    """Credits per (credited id, country cell), '' left out (works on a stream or a table)."""
+    credits = unnest_ids(releases.where(not_blank(COUNTRY)), ARTIST_ID, "artist_id", keep=[COUNTRY], drop_empty=True)
+    return credits.groupBy("artist_id", COUNTRY).agg(F.count(F.lit(1)).alias("cnt"))
+
 
-    Every match of a non-'' credited id to an artists row is one joined row.
+def name_credit_counts(counts: DataFrame, artists: DataFrame) -> DataFrame:
+    """Joined credit rows per (artist name, country cell), from counts per credited id.
+
+    Every match of a credit to an artists row is one joined row. An artist
+    credited on a large share of all releases is one row per country by now.
     """
-    credits = unnest_ids(releases.where(not_blank(COUNTRY)), ARTIST_ID, "artist_id", keep=[COUNTRY], drop_empty=True)
     names = artists.where(not_blank(ARTIST_NAME)).select(F.col(ARTIST_ID).alias("artist_id"), ARTIST_NAME)
-    return credits.join(names, "artist_id").groupBy(ARTIST_NAME, COUNTRY).agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.join(names, "artist_id").groupBy(ARTIST_NAME, COUNTRY).agg(F.sum("cnt").alias("cnt"))
 
 
 def maintain_counts(spark: SparkSession, counts: DataFrame, output: str, checkpoint: str) -> DataFrame:

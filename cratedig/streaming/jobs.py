@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratedig.session import new_work_dir
 from cratedig.sources.tables import read_artists
-from cratedig.streaming.counts import credit_country_counts, maintain_counts, style_counts
+from cratedig.streaming.counts import credit_id_counts, maintain_counts, name_credit_counts, style_counts
 from cratedig.streaming.runner import release_stream
 from cratedig.streaming.sample import maintain_sample
 
@@ -28,8 +28,8 @@ def run_streaming_style_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_streaming_credit_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_work_dir(spark, "streaming-credit-country-counts")
     stream = release_stream(spark, data_dir, RELEASES_FILE)
-    counts = credit_country_counts(stream, read_artists(spark, data_dir))
-    return maintain_counts(spark, counts, os.path.join(base, "counts"), os.path.join(base, "checkpoint"))
+    counts = maintain_counts(spark, credit_id_counts(stream), os.path.join(base, "counts"), os.path.join(base, "checkpoint"))
+    return name_credit_counts(counts, read_artists(spark, data_dir))
 
 
 def run_streaming_release_sample(spark: SparkSession, data_dir: str, k: int = 1000, seed: int = 42) -> DataFrame:

@@ -8,7 +8,7 @@ from cratedig.operators.sampling import uniform_sample
 from cratedig.schemas import RELEASE_COLUMNS
 from cratedig.sources.tables import ROW_ID_COLUMNS, read_artists, read_releases
 from cratedig.streaming import jobs
-from cratedig.streaming.counts import credit_country_counts, maintain_counts, style_counts
+from cratedig.streaming.counts import credit_id_counts, maintain_counts, style_counts
 from cratedig.streaming.runner import release_stream
 from cratedig.streaming.sample import maintain_sample
 from tests.support import as_multiset
@@ -33,13 +33,12 @@ def test_style_counts_survive_a_restart(spark, sf001, tmp_dir):
     assert as_multiset(got.collect()) == as_multiset(style_counts(releases).collect())
 
 
-def test_credit_country_counts_equal_batch(spark, sf001, tmp_dir):
+def test_credit_counts_equal_batch(spark, sf001, tmp_dir):
     src = os.path.join(tmp_dir, "src")
     releases = split_releases(spark, sf001, src, parts=3)
-    artists = read_artists(spark, sf001)
     stream = release_stream(spark, src, files_per_batch=1)
-    got = maintain_counts(spark, credit_country_counts(stream, artists), os.path.join(tmp_dir, "o"), os.path.join(tmp_dir, "c"))
-    assert as_multiset(got.collect()) == as_multiset(credit_country_counts(releases, artists).collect())
+    got = maintain_counts(spark, credit_id_counts(stream), os.path.join(tmp_dir, "o"), os.path.join(tmp_dir, "c"))
+    assert as_multiset(got.collect()) == as_multiset(credit_id_counts(releases).collect())
 
 
 def test_streaming_sample_equals_batch_sample_after_restart(spark, sf001, tmp_dir):
