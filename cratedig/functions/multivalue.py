@@ -50,14 +50,39 @@ def is_json_array(c) -> Column:
     return F.coalesce(F.when(c.rlike(_ARRAY_SHAPE), _single_json_value(c)), F.lit(False))
 
 
+# A number outside strings, with everything since the number before it.
+_NUMBER = r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _element_texts(c: Column) -> Column:
+    """The elements of an array cell as text. Numbers are quoted before parsing, which would turn 1.10 into 1.1."""
+    quoted = F.when(c.rlike("[0-9][.eE]"), F.regexp_replace(c, _NUMBER, '$1"$2"')).otherwise(c)
+    return F.from_json(quoted, "array<string>")
+
+
 def json_elements(c) -> Column:
     """The top-level elements of a strict JSON array cell as text, else null.
 
-    Strings give their value, numbers their JSON text, nested arrays and objects
+    Strings give their value, numbers their text as written, nested arrays and objects
     their JSON text, and a JSON null element gives a null element.
     """
     c = _as_col(c)
-    return F.when(is_json_array(c), F.from_json(c, "array<string>"))
+    return F.when(is_json_array(c), _element_texts(c))
+
+
+def paired_elements(a, b, plain: Column) -> Column:
+    """The values of two cells side by side, as an array of structs (a, b).
+
+    Two arrays of equal length pair up element by element. Where ``plain``
+    holds and the cells are not two arrays, they are one pair as they stand.
+    All other cells give null.
+    """
+    a, b = _as_col(a), _as_col(b)
+    of_a, of_b = json_elements(a), json_elements(b)
+    both = of_a.isNotNull() & of_b.isNotNull()
+    return F.when(both & (F.size(of_a) == F.size(of_b)), F.arrays_zip(of_a.alias("a"), of_b.alias("b"))).when(
+        ~both & plain, F.array(F.struct(a.alias("a"), b.alias("b")))
+    )
 
 
 def matches_target(c, target: str) -> Column:
@@ -113,24 +138,22 @@ def value_list(c) -> Column:
     gives itself. Null, ``''`` and ``''`` elements give no values.
     """
     c = _as_col(c)
-    is_arr = is_json_array(c)
-    values = F.when(is_arr, _scalar_elements(c)).otherwise(F.array(c))
-    return F.filter(values, lambda v: v.isNotNull() & (v != F.lit("")))
+    return F.filter(scalar_values(c), lambda v: v.isNotNull() & (v != F.lit("")))
+
+
+def scalar_values(c) -> Column:
+    """An array cell's elements in order, null for those that are no string or number; another cell is its own value."""
+    c = _as_col(c)
+    return F.when(is_json_array(c), _scalar_elements(c)).otherwise(F.array(c))
 
 
 def _scalar_elements(c: Column) -> Column:
-    """Text of the string and number elements of an array cell; others dropped."""
-    texts = F.from_json(c, "array<string>")
     kinds = F.transform(
         F.try_variant_get(F.try_parse_json(c), "$", "array<variant>"),
         lambda e: F.schema_of_variant(e),
     )
-    pairs = F.arrays_zip(texts.alias("t"), kinds.alias("k"))
-    scalars = F.filter(
-        pairs,
-        lambda p: (p["k"] == "STRING") | p["k"].rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"),
-    )
-    return F.transform(scalars, lambda p: p["t"])
+    scalar = lambda kind: (kind == "STRING") | kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.zip_with(_element_texts(c), kinds, lambda text, kind: F.when(scalar(kind), text))
 
 
 def looks_like_broken_array(c) -> Column:

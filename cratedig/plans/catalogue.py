@@ -24,6 +24,7 @@ from cratedig.plans import duck_sql as rs
 from cratedig.schemas import (
     ARTIST_ID,
     ARTIST_NAME,
+    COMPANY_ROLE,
     COUNTRY,
     DURATIONS,
     EXTRA_ROLE,
@@ -98,6 +99,11 @@ def style_value_counts(releases: DataFrame) -> DataFrame:
     return value_release_counts(releases, STYLE, "style")
 
 
+def company_role_counts(releases: DataFrame) -> DataFrame:
+    """Distinct releases per role of a company (pressed by, distributed by, ...)."""
+    return value_release_counts(releases, COMPANY_ROLE, "company_role")
+
+
 def label_artist_counts(releases: DataFrame) -> DataFrame:
     """Per non-'' label id: distinct non-'' credited artist ids and distinct releases.
 
@@ -331,6 +337,10 @@ def run_style_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return style_value_counts(read_releases(spark, data_dir))
 
 
+def run_company_role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return company_role_counts(read_releases(spark, data_dir))
+
+
 def run_label_artist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_artist_counts(read_releases(spark, data_dir))
 
@@ -450,6 +460,7 @@ EXTRAARTIST_ROLE_COUNTS_SQL = (
     f"(SELECT {RELEASE_ID}, unnest({rs.value_list(EXTRA_ROLE)}) AS v FROM releases)) WHERE role <> '' GROUP BY 1"
 )
 GENRE_VALUE_COUNTS_SQL = _value_counts_sql(GENRE, "genre")
+COMPANY_ROLE_COUNTS_SQL = _value_counts_sql(COMPANY_ROLE, "company_role")
 STYLE_VALUE_COUNTS_SQL = _value_counts_sql(STYLE, "style")
 NORMALIZED_COUNTRY_COUNTS_SQL = (
     f"SELECT country, count(DISTINCT {RELEASE_ID}) AS releases, count(DISTINCT {COUNTRY}) AS variants FROM "

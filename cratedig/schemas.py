@@ -45,15 +45,21 @@ RELEASE_ID = "releases_release_id"
 ARTIST_ID = "artists_artist_id"
 ARTIST_NAME = "artists_artist_name"
 FORMAT = "release_formats_format_name"
+FORMAT_QTY = "release_formats_format_qty"
 GENRE = "release_genres_genre"
 STYLE = "release_styles_style"
 COUNTRY = "releases_release_country"
 RELEASED = "releases_release_released"
 DURATIONS = "tracklist_track_duration"
+POSITIONS = "tracklist_track_position"
+TRACK_TITLES = "tracklist_track_title"
 STATUS = "releases_release_status"
 LABEL_ID = "release_labels_label_id"
+LABEL_CATNO = "release_labels_label_catno"
+COMPANY_ROLE = "companies_company_entity_type_name"
 MASTER_ID = "releases_release_master_id"
 MAIN_RELEASE = "releases_release_master_id_is_main_release"
+EXTRA_ID = "extraartists_artist_id"
 EXTRA_ROLE = "extraartists_artist_role"
 GROUPS = "artist_groups_name_id"
 MEMBERS = "artist_members_name_id"

@@ -45,6 +45,11 @@ def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dump_lines").select("file_name", "line_no", "line")
 
 
+def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Physical lines of later export files, whose columns vary: file_name, line_no, line."""
+    return read_table(spark, data_dir, "export_lines").select("file_name", "line_no", "line")
+
+
 def with_row_position(df: DataFrame, name: str) -> DataFrame:
     """Add the file and row index of each row of a scan of the table ``name``.
 

@@ -26,6 +26,7 @@ CASES = [
     (cat.run_extraartist_role_counts, cat.EXTRAARTIST_ROLE_COUNTS_SQL),
     (cat.run_genre_value_counts, cat.GENRE_VALUE_COUNTS_SQL),
     (cat.run_style_value_counts, cat.STYLE_VALUE_COUNTS_SQL),
+    (cat.run_company_role_counts, cat.COMPANY_ROLE_COUNTS_SQL),
     (cat.run_normalized_country_counts, cat.NORMALIZED_COUNTRY_COUNTS_SQL),
     (cat.run_style_cooccurrence, cat.STYLE_COOCCURRENCE_SQL),
     (cat.run_artist_collaborations, cat.ARTIST_COLLABORATIONS_SQL),
