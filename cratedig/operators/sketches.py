@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratedig.sources.kept import keep
+
 
 def approx_distinct(c, lg_k: int = 14) -> Column:
     """Estimated number of distinct non-null values (relative standard error about 1.04 / 2**(lg_k / 2))."""
@@ -59,7 +61,7 @@ def misra_gries(items: DataFrame, key: str, error: float) -> DataFrame:
     """
     capacity = max(1, math.ceil(1 / error))
     schema = f"{key} string, counter long, subtracted long"
-    partial = items.select(key).mapInPandas(_summarize(capacity, key), schema).persist()
+    partial = keep(items.sparkSession, items.select(key).mapInPandas(_summarize(capacity, key), schema), "value-counters")
     merged = partial.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("counter").alias("counter"))
     part_subtracted = partial.agg(F.coalesce(F.sum("subtracted"), F.lit(0)).alias("s")).collect()[0]["s"]
     cut = merged.orderBy(F.col("counter").desc()).limit(capacity + 1).select("counter").collect()

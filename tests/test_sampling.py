@@ -4,16 +4,17 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cratedig.operators.sampling import priority, stratified_sample, uniform_sample
 from cratedig.plans import estimates as est
 from cratedig.plans import sampling_jobs as sj
+from cratedig.plans.duck_sql import matches as matches_sql
 from cratedig.plans.sample_reports import top_formats
 from cratedig.schemas import FORMAT, RELEASE_COLUMNS, STYLE
 from cratedig.sources.csv_io import csv_scan_schema, csv_sink
-from cratedig.sources.tables import read_releases
+from cratedig.sources.tables import read_artists, read_releases
+from cratedig.streaming.counts import CREDIT_COUNTRY_COUNTS_SQL
 from tests.support import as_multiset, duck_rows
 
 
@@ -45,16 +46,15 @@ def test_sample_is_the_k_smallest_priorities(spark):
     assert got == sorted(key for _, key in want)
 
 
-def test_inclusion_is_uniform_over_seeds(spark):
-    n, k, seeds = 40, 8, 3000
-    grid = spark.range(n * seeds).select((F.col("id") % n).alias("row_key"), (F.col("id") / n).cast("long").alias("seed"))
-    p = F.xxhash64(F.col("seed"), F.col("row_key"))
-    ranked = grid.withColumn("r", F.row_number().over(Window.partitionBy("seed").orderBy(p, "row_key")))
-    counts = Counter(r.row_key for r in ranked.where(F.col("r") <= k).select("row_key").collect())
-    expected = seeds * k / n
+def test_inclusion_is_uniform_over_draws(spark):
+    n, k, draws = 40, 8, 3000
+    grid = spark.range(n * draws).select((F.col("id") % n).alias("row_key"), F.floor(F.col("id") / n).alias("draw"))
+    drawn = stratified_sample(grid, F.col("draw").cast("string"), k, 7, ["draw", "row_key"])
+    counts = Counter(r.row_key for r in drawn.select("row_key").collect())
+    expected = draws * k / n
     chi2 = sum((counts[i] - expected) ** 2 / expected for i in range(n))
+    assert sum(counts.values()) == draws * k
     assert chi2 < (n - 1) + 6 * (2 * (n - 1)) ** 0.5
-    assert priority(1, ["a"]) is not None
 
 
 def test_stratified_sample_laws(spark):
@@ -130,6 +130,16 @@ def test_estimates_exact_when_sample_covers_all(spark, sf001):
     assert top_formats(full.rows).count() == 10
 
 
+def test_joined_and_grouped_estimates_exact_when_sample_covers_all(spark, sf0001):
+    full = sj.draw_release_sample(spark, sf0001, k=read_releases(spark, sf0001).count())
+    matches = duck_rows(f"SELECT count(*) FROM releases WHERE {matches_sql(STYLE, 'Metal')}", sf0001)[0][0]
+    assert tuple(est.estimated_match_count(full, STYLE, "Metal").collect()[0]) == (matches, float(matches))
+    years = "SELECT substring(releases_release_released, 1, 4) AS y, count(*) AS n, count(*)::DOUBLE FROM releases WHERE length(y) = 4 GROUP BY 1"
+    assert as_multiset(est.estimated_rows_per_year(full).collect()) == as_multiset(duck_rows(years, sf0001))
+    joined = est.estimated_artist_country_counts(full, read_artists(spark, sf0001)).collect()
+    assert as_multiset(joined) == as_multiset((*row, float(row[-1])) for row in duck_rows(CREDIT_COUNTRY_COUNTS_SQL, sf0001))
+
+
 def test_estimates_within_error_bounds(spark, sf001):
     sample = sj.draw_release_sample(spark, sf001, seed=4)
     n, k = sample.population, sample.size
