@@ -25,6 +25,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratedig.sources.kept import keep
+
+# Copies of one row that are numbered in one array.
+COPIES_PER_BLOCK = 1_000_000
+
 _P = "_sample_priority"
 _B = "_sample_bucket"
 _S = "_sample_stratum"
@@ -48,14 +53,14 @@ def _at_or_before(values: Sequence[Column], cut: Sequence) -> Column:
     return (first < c) | ((first == c) & _at_or_before(rest, cut[1:]))
 
 
-def uniform_sample_with_size(
+def sample_condition(
     df: DataFrame,
     k: int | Callable[[int], int],
     seed: int,
     id_columns: Sequence[str],
     bits: int = 20,
-) -> tuple[DataFrame, int, int]:
-    """Like ``uniform_sample``, also returning the population size n and the sample size.
+) -> tuple[Column, int, int]:
+    """The condition on ``id_columns`` that holds for the sampled rows, the population size n and the sample size.
 
     ``k`` may be a rule computing the sample size from n (for example 1% of n);
     n is read from the priority histogram, so it costs no extra scan.
@@ -67,10 +72,10 @@ def uniform_sample_with_size(
     size = k(n) if callable(k) else k
     if size <= 0:
         hist.unpersist()
-        return df.where(F.lit(False)), n, 0
+        return F.lit(False), n, 0
     if size >= n:
         hist.unpersist()
-        return df, n, n
+        return F.lit(True), n, n
     running = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bucket, before = (
         hist.withColumn("upto", F.sum("n").over(running))
@@ -90,8 +95,8 @@ def uniform_sample_with_size(
         .collect()[0]["cut"]
     )
     b = _bucket(p, bits)
-    keep = (b < F.lit(bucket)) | ((b == F.lit(bucket)) & _at_or_before([p] + [F.col(c) for c in id_columns], list(last)))
-    return df.where(keep), n, size
+    chosen = (b < F.lit(bucket)) | ((b == F.lit(bucket)) & _at_or_before([p] + [F.col(c) for c in id_columns], list(last)))
+    return chosen, n, size
 
 
 def uniform_sample(df: DataFrame, k: int, seed: int, id_columns: Sequence[str], bits: int = 20) -> DataFrame:
@@ -103,7 +108,47 @@ def uniform_sample(df: DataFrame, k: int, seed: int, id_columns: Sequence[str],
     gives no rows. Small summaries reach the driver (the population size, one
     bucket and one cut row); no sampled row does.
     """
-    return uniform_sample_with_size(df, k, seed, id_columns, bits)[0]
+    return df.where(sample_condition(df, k, seed, id_columns, bits)[0])
+
+
+def sample_by_content(df: DataFrame, k: int | Callable[[int], int], seed: int, place: Sequence[str]) -> tuple[DataFrame, int, int]:
+    """Like ``uniform_sample``, for rows that nothing but their values identifies; also returns n and the sample size.
+
+    The candidates are (row content, copy number), so the same seed and rows
+    give the same sample however the table is stored, and each copy of a
+    repeated row is a candidate of its own. ``place`` names columns that tell
+    where a row is stored; they only pick the copy that stands for the others
+    and are not returned.
+
+    Copies are counted per 128-bit hash of the row, combined before the
+    shuffle. Rows without copies are then chosen by a filter; only the drawn
+    ones are checked against the repeated contents.
+    """
+    columns = [c for c in df.columns if c not in place]
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    marked = df.withColumns({
+        "_content_a": F.xxhash64(F.lit(1), nulls, *columns),
+        "_content_b": F.xxhash64(F.lit(2), nulls, *columns),
+        "_place": F.xxhash64(*place),
+    })
+    content = ["_content_a", "_content_b"]
+    counted = marked.groupBy(*content).agg(F.count("*").alias("_copies"), F.min("_place").alias("_place"))
+    contents = keep(df.sparkSession, counted, "row-contents")
+    block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / COPIES_PER_BLOCK)))
+    first = F.col("_block") * COPIES_PER_BLOCK + 1
+    copy = F.explode(F.sequence(first, F.least("_copies", first + COPIES_PER_BLOCK - 1)))
+    candidates = contents.withColumn("_block", block).withColumn("_copy", copy)
+    drawn, n, size = sample_condition(candidates, k, seed, [*content, "_copy"])
+
+    repeated = candidates.where("_copies > 1").where(drawn).groupBy(*content, "_place").agg(F.count("*").alias("_times"))
+    several = contents.where("_copies > 1").select(*content, F.lit(True).alias("_several"))
+    rows = (
+        marked.withColumn("_copy", F.lit(1).cast("bigint"))
+        .join(repeated, [*content, "_place"], "left").where(F.col("_times").isNotNull() | drawn)
+        .join(several, content, "left").where("_times IS NOT NULL OR _several IS NULL")
+    )
+    times = F.sequence(F.lit(1).cast("bigint"), F.coalesce("_times", F.lit(1)))
+    return rows.withColumn("_copy", F.explode(times)).select(*columns), n, size
 
 
 def stratified_sample(
@@ -144,14 +189,14 @@ def stratified_sample(
     )
     joined = with_key.join(sizes.join(cuts, on=_S, how="left"), on=_S)
     cut_fields = [F.col(f"cut.{_P}")] + [F.col(f"cut.{c}") for c in id_columns]
-    keep = (
+    chosen = (
         F.col("cut_bucket").isNull()
         | (F.col(_B) < F.col("cut_bucket"))
         | ((F.col(_B) == F.col("cut_bucket")) & _at_or_before(order, cut_fields))
     )
     drawn = F.least(F.col("stratum_rows"), F.lit(max(k, 1)))
     return (
-        joined.where(keep if k > 0 else F.lit(False))
+        joined.where(chosen if k > 0 else F.lit(False))
         .withColumn("weight", F.col("stratum_rows").cast("double") / drawn.cast("double"))
         .drop(_S, _P, _B, "cut_bucket", "cut")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.functions.dates import year_prefix
-from cratedig.operators.sampling import stratified_sample, uniform_sample_with_size
+from cratedig.operators.sampling import sample_by_content, stratified_sample
 from cratedig.operators.synopsis import join_synopsis, sample_size
 from cratedig.schemas import ARTIST_ID, RELEASE_COLUMNS, RELEASED
 from cratedig.session import new_work_dir
@@ -42,8 +42,8 @@ def draw_release_sample(spark: SparkSession, data_dir: str, k: int | None = None
     """Draw min(k, n) releases uniformly (default k = floor(n / 100)) and keep them."""
     releases = read_releases_with_position(spark, data_dir)
     rule = sample_size if k is None else k
-    drawn, n, size = uniform_sample_with_size(releases, rule, seed, ROW_ID_COLUMNS)
-    return ReleaseSample(keep(spark, drawn.select(*RELEASE_COLUMNS), "release-sample"), n, size)
+    drawn, n, size = sample_by_content(releases, rule, seed, ROW_ID_COLUMNS)
+    return ReleaseSample(keep(spark, drawn, "release-sample"), n, size)
 
 
 def sample_and_synopsis(
@@ -56,7 +56,7 @@ def sample_and_synopsis(
 
 
 def store_sample_csv(spark: SparkSession, sample: DataFrame, path: str) -> DataFrame:
-    """Write a sample as CSV with a header into the new folder ``path`` and read it back."""
+    """Write a sample as CSV with a header to ``path``, replacing an earlier one, and read it back."""
     csv_sink(sample, path)
     return csv_scan_schema(spark, path, RELEASE_COLUMNS, header=True)
 

@@ -10,14 +10,21 @@ Conventions, the same on both sides so a written table reads back unchanged:
 * Null is written as an empty unquoted field and ``''`` as ``""``; the scan
   reads them back as null and ``''``.
 * ``#`` starts no comment; every column is a string; nothing is inferred.
+
+Output is replaced without deleting anything: every write to a folder becomes
+its next version, and scans of the folder read the newest finished one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cratedig.sources.kept import committed_folders
+
 # What a quoted empty field reads as before it is turned back into ''.
 _QUOTED_EMPTY = "\u0001cratedig-empty\u0001"
 
@@ -37,6 +44,12 @@ def _restore_empty(df: DataFrame) -> DataFrame:
     )
 
 
+def _newest(spark: SparkSession, path: str) -> str:
+    """The newest finished version under ``path``, or ``path`` itself if it holds plain files."""
+    versions = committed_folders(spark, f"{path}/version-*")
+    return versions[-1] if versions else path
+
+
 def csv_scan_schema(
     spark: SparkSession,
     path: str,
@@ -59,7 +72,7 @@ def csv_scan_schema(
         emptyValue=_QUOTED_EMPTY,
         enforceSchema="true",
     )
-    df = _restore_empty(reader.schema(schema).csv(path))
+    df = _restore_empty(reader.schema(schema).csv(_newest(spark, path)))
     if empty_as_blank:
         df = df.fillna("")
     return df
@@ -71,16 +84,19 @@ def csv_scan_header(spark: SparkSession, path: str, multi_line: bool = True) ->
         header="true", inferSchema="false", multiLine=str(multi_line).lower(), mode="PERMISSIVE",
         emptyValue=_QUOTED_EMPTY,
     )
-    return _restore_empty(reader.csv(path))
+    return _restore_empty(reader.csv(_newest(spark, path)))
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write CSV with a header line into the new folder ``path``.
+    """Write CSV with a header line as the next version under ``path``.
 
-    The sink never deletes: a folder that already exists is refused rather than
-    replaced, so earlier output is only ever superseded by writing a new folder.
+    It replaces earlier output for every later scan of ``path`` once it is
+    finished; until then, and if it fails, scans read the version before.
     """
-    df.write.mode("errorifexists").options(**_COMMON).option("header", "true").csv(path)
+    earlier = committed_folders(df.sparkSession, f"{path}/version-*")
+    number = int(earlier[-1].rsplit("/version-", 1)[1].split("-")[0]) + 1 if earlier else 1
+    target = f"{path}/version-{number:09d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").options(**_COMMON).option("header", "true").csv(target)
 
 
 def named_view(df: DataFrame, name: str) -> DataFrame:

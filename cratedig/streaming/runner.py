@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.schemas import RELEASE_SCHEMA
+from cratedig.sources.kept import committed_folders
 
 BATCH_ID = "batch_id"
 ATTEMPT = "attempt"
@@ -42,14 +43,8 @@ def write_versioned(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """The folder of one committed attempt per batch written under ``path``.
-
-    Spark marks a finished write with a ``_SUCCESS`` file, so an attempt that
-    was cut off is passed over. Only names are listed; no data is read.
-    """
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH_ID}=*/{ATTEMPT}=*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    folders = sorted((f.getPath().getParent().toString() for f in found or []), reverse=True)
+    """The folder of one committed attempt per batch written under ``path``; no data is read."""
+    folders = reversed(committed_folders(spark, f"{path}/{BATCH_ID}=*/{ATTEMPT}=*"))
     return {int(folder.split(f"/{BATCH_ID}=")[-1].split("/")[0]): folder for folder in folders}
 
 

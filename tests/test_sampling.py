@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cratedig.operators.sampling import priority, stratified_sample, uniform_sample
+from cratedig.operators.sampling import priority, sample_by_content, stratified_sample, uniform_sample
 from cratedig.plans import estimates as est
 from cratedig.plans import sampling_jobs as sj
 from cratedig.plans.duck_sql import matches as matches_sql
@@ -57,6 +57,29 @@ def test_inclusion_is_uniform_over_draws(spark):
     assert chi2 < (n - 1) + 6 * (2 * (n - 1)) ** 0.5
 
 
+def test_copies_of_a_row_are_candidates_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr("cratedig.operators.sampling.COPIES_PER_BLOCK", 7)
+    values = [("a", None)] * 30 + [(None, "a")] * 10 + [(f"v{i}", "") for i in range(60)]
+    table = spark.createDataFrame(values, "x string, y string").withColumn("place", F.monotonically_increasing_id())
+    hot, seeds = 0, range(12)
+    for seed in seeds:
+        drawn, n, size = sample_by_content(table, 40, seed, ["place"])
+        got = as_multiset(drawn.collect())
+        assert (n, size, sum(got.values())) == (100, 40, 40) and got <= as_multiset(values)
+        hot += got["a", None]
+    # 12 draws of 12 expected copies, with a standard deviation of 2.3 each.
+    assert abs(hot / len(seeds) - 12) < 3
+    for k, expected in ((0, 0), (100, 100), (500, 100)):
+        assert sample_by_content(table, k, 1, ["place"])[0].count() == expected
+    assert sample_by_content(table.limit(0), 5, 1, ["place"])[0].count() == 0
+
+
+def test_sample_survives_rewriting_the_table(spark, sf0001, tmp_dir):
+    read_releases(spark, sf0001).repartition(5).write.parquet(os.path.join(tmp_dir, "releases.parquet"))
+    here, there = (sj.draw_release_sample(spark, folder, k=90).rows.collect() for folder in (sf0001, tmp_dir))
+    assert len(here) == 90 and as_multiset(here) == as_multiset(there)
+
+
 def test_stratified_sample_laws(spark):
     df = spark.range(3000).select(
         F.col("id").alias("row_key"),
@@ -96,9 +119,11 @@ def test_export_csv_round_trip(spark, data_root, folder, tmp_dir):
     data_dir = os.path.join(data_root, folder)
     original = read_releases(spark, data_dir)
     path = os.path.join(tmp_dir, "export")
-    csv_sink(original, path)
-    with pytest.raises(Exception, match="already exists"):
-        csv_sink(original.limit(3), path)  # existing output is never deleted
+    csv_sink(original.limit(3), path)
+    earlier = csv_scan_schema(spark, path, RELEASE_COLUMNS)
+    csv_sink(original, path)  # replaces what later scans read
+    assert earlier.count() == 3
+    os.makedirs(os.path.join(path, "version-000000009-unfinished"))
     back = csv_scan_schema(spark, path, RELEASE_COLUMNS)
     assert as_multiset(back.collect()) == as_multiset(original.collect())
 
