@@ -3,69 +3,31 @@
 * Distinct counts use Spark's HyperLogLog sketches (Apache DataSketches): one
   fixed-size sketch per group, merged across tasks. Small groups stay in the
   sketch's exact coupon mode.
-* Heavy hitters use a Misra-Gries summary with ``m`` counters (Misra and Gries
-  1982; mergeable as shown by Agarwal et al., PODS 2012). Each task summarises
-  its share with vectorised pandas counting, the summaries are merged by a
-  Spark aggregation, and one final cut keeps at most ``m`` counters. Every
-  estimate is the summary counter plus the total amount subtracted, so it lies
-  between the true count and the true count plus N / (m + 1).
+* Heavy hitters use its frequent-items sketches (Anderson et al., IMC 2017),
+  which merge too. Their estimates never fall below the true count.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.sources.kept import keep
-
 
 def approx_distinct(c, lg_k: int = 14) -> Column:
     """Estimated number of distinct non-null values (relative standard error about 1.04 / 2**(lg_k / 2))."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
-def _summarize(capacity: int, key: str):
-    """Per task: fold each Arrow batch into at most ``capacity`` counters.
-
-    After adding a batch's counts, a summary with more than ``capacity``
-    counters is pruned by the (capacity + 1)-th largest counter, which is
-    added to the task's subtracted total, so a task never holds more than the
-    summary and one batch.
-    """
-
-    def run(batches):
-        counts = pd.Series(dtype="int64")
-        subtracted = 0
-        for batch in batches:
-            counts = counts.add(batch[key].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = int(counts.nlargest(capacity + 1).iloc[-1])
-                subtracted += cut
-                counts = counts[counts > cut] - cut
-        keys = list(counts.index)
-        values = [int(v) for v in counts.values]
-        yield pd.DataFrame({key: keys + [None], "counter": values + [0], "subtracted": [0] * len(keys) + [subtracted]})
-
-    return run
-
-
-def misra_gries(items: DataFrame, key: str, error: float) -> DataFrame:
-    """Heavy-hitter estimates for the values of ``key`` (one row per occurrence).
+def heavy_hitters(items: DataFrame, key: str, k: int, error: float) -> DataFrame:
+    """Up to k of the most frequent values of ``key`` as (key, est_cnt), from one row per occurrence.
 
-    Returns (key, est_cnt) for the values kept by the summary, where for
-    N = number of rows: true count <= est_cnt <= true count + error * N, and
-    every value occurring more than error * N times is kept.
+    With N rows, true count <= est_cnt <= true count + error * N, and a value
+    that occurs over error * N times more often than the k-th is returned.
     """
-    capacity = max(1, math.ceil(1 / error))
-    schema = f"{key} string, counter long, subtracted long"
-    partial = keep(items.sparkSession, items.select(key).mapInPandas(_summarize(capacity, key), schema), "value-counters")
-    merged = partial.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("counter").alias("counter"))
-    part_subtracted = partial.agg(F.coalesce(F.sum("subtracted"), F.lit(0)).alias("s")).collect()[0]["s"]
-    cut = merged.orderBy(F.col("counter").desc()).limit(capacity + 1).select("counter").collect()
-    final_subtracted = int(cut[capacity]["counter"]) if len(cut) > capacity else 0
-    total = int(part_subtracted) + final_subtracted
-    kept = merged.where(F.col("counter") > final_subtracted)
-    return kept.select(key, (F.col("counter") - F.lit(final_subtracted) + F.lit(total)).cast("bigint").alias("est_cnt"))
+    # A sketch of m slots, three quarters of them filled, is off by at most 3.5 / m of all rows,
+    # and returns values that exceed their possible error: half of ``error`` is left for each.
+    tracked = max(k, math.ceil(0.75 * 3.5 * 2 / error))
+    top = items.agg(F.expr(f"approx_top_k({key}, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias(key), F.col("count").alias("est_cnt"))

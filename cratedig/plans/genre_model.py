@@ -1,4 +1,4 @@
-"""Filling missing genres with a model learned from the catalogue itself.
+"""Filling missing genres with a model learned from releases of known genre.
 
 A release's genre is predicted from its styles, formats, country and year.
 Every signal becomes a token (``style=Heavy Metal``, ``country=greece``,
@@ -20,7 +20,7 @@ from cratedig.functions.dates import strip_space, year_prefix
 from cratedig.functions.multivalue import value_list
 from cratedig.operators.relational import not_blank
 from cratedig.schemas import COUNTRY, FORMAT, GENRE, RELEASE_ID, RELEASED, STYLE
-from cratedig.sources.tables import read_releases
+from cratedig.sources.tables import read_genre_examples, read_releases
 
 NUM_FEATURES = 1 << 18
 
@@ -96,4 +96,5 @@ def held_out_accuracy(releases: DataFrame, test_percent: int = 20) -> tuple[floa
 
 
 def run_genre_from_styles_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fill_genres(read_releases(spark, data_dir))
+    """Learn from the table of genre examples and fill the releases table."""
+    return fill_genres(read_releases(spark, data_dir), train_genre_model(read_genre_examples(spark, data_dir)))

@@ -9,7 +9,7 @@ from cratedig.functions.dates import year_prefix
 from cratedig.operators.graph import connected_components
 from cratedig.operators.multivalue import unnest_ids
 from cratedig.operators.relational import not_blank
-from cratedig.operators.sketches import approx_distinct, misra_gries
+from cratedig.operators.sketches import approx_distinct, heavy_hitters
 from cratedig.schemas import ALIASES, ARTIST_ID, ARTIST_NAME, GROUPS, MEMBERS, RELEASE_ID, RELEASED
 from cratedig.session import new_work_dir
 from cratedig.sources.tables import read_artists, read_releases
@@ -23,15 +23,14 @@ def approx_distinct_artists_per_year(releases: DataFrame, lg_k: int = 14) -> Dat
 
 
 def approx_top_artist_names(releases: DataFrame, k: int = 20, error: float = 0.001) -> DataFrame:
-    """Top k name cells by distinct releases from a Misra-Gries summary.
+    """Top k name cells by distinct releases from a frequent-items sketch.
 
     Each (name, release) pair counts once, so the pairs are deduplicated first
-    (map-side combined); the summary then bounds every estimate between the
+    (map-side combined); the sketch then bounds every estimate between the
     true count and the true count plus ``error`` times the number of pairs.
     """
     pairs = releases.where(not_blank(ARTIST_NAME)).select(ARTIST_NAME, RELEASE_ID).distinct()
-    estimates = misra_gries(pairs, ARTIST_NAME, error)
-    return estimates.orderBy(F.col("est_cnt").desc(), F.col(ARTIST_NAME).asc()).limit(k)
+    return heavy_hitters(pairs, ARTIST_NAME, k, error).orderBy(F.desc("est_cnt"), ARTIST_NAME)
 
 
 def _valid_id(c: Column) -> Column:

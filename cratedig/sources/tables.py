@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.schemas import ARTIST_COLUMNS, RELEASE_COLUMNS
+from cratedig.schemas import ARTIST_COLUMNS, COUNTRY, FORMAT, GENRE, RELEASE_COLUMNS, RELEASE_ID, RELEASED, STYLE
 
 # Hidden position columns: the file a row was read from and its index in it.
 # Together they identify a row even when identical copies of it exist, and they
@@ -40,6 +40,12 @@ def read_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "artists").select(*ARTIST_COLUMNS)
 
 
+def read_genre_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases to learn genres from: id, genre, styles, format, country and date, named as in releases."""
+    examples = read_table(spark, data_dir, "genre_releases")
+    return examples.withColumn(RELEASE_ID, F.col("release_id").cast("string")).select(RELEASE_ID, GENRE, STYLE, FORMAT, COUNTRY, RELEASED)
+
+
 def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical lines of raw CSV export files: file_name, line_no, line."""
     return read_table(spark, data_dir, "dump_lines").select("file_name", "line_no", "line")

@@ -1,10 +1,10 @@
-"""The genre model: learns a planted association, and is no worse than the majority genre."""
+"""The genre model: learns a planted association and beats the majority genre."""
 
 from pyspark.sql import functions as F
 
 from cratedig.plans import genre_model as gm
 from cratedig.schemas import RELEASE_COLUMNS
-from cratedig.sources.tables import read_releases
+from cratedig.sources.tables import read_genre_examples
 
 
 def planted_releases(spark, n=3000):
@@ -29,9 +29,9 @@ def test_model_learns_a_planted_association(spark):
     assert accuracy > 0.85 and accuracy > baseline + 0.3, (accuracy, baseline)
 
 
-def test_no_worse_than_majority_on_catalogue(spark, sf001):
-    accuracy, baseline = gm.held_out_accuracy(read_releases(spark, sf001))
-    assert accuracy >= baseline - 0.02, (accuracy, baseline)
+def test_beats_the_majority_genre_on_examples(spark, sf001):
+    accuracy, baseline = gm.held_out_accuracy(read_genre_examples(spark, sf001))
+    assert accuracy > baseline + 0.2, (accuracy, baseline)
 
 
 def test_fill_keeps_known_genres_and_fills_blanks(spark):

@@ -3,9 +3,11 @@
 import json
 import os
 import re
+from collections import Counter
 
 import pytest
 
+from cratedig.operators.sketches import heavy_hitters
 from cratedig.plans import sketch_reports as sk
 from cratedig.plans.duck_sql import id_list
 from tests.support import duck_rows
@@ -99,22 +101,14 @@ def test_components_match_union_find(spark, data_root, folder):
     assert max(size for _, size in want.values()) > 2
 
 
-def test_misra_gries_laws_across_many_small_batches(spark):
-    from collections import Counter
-
-    from cratedig.operators.sketches import misra_gries
-
+def test_heavy_hitter_laws_over_many_tasks(spark):
     # One hot value holds a third of all rows; the rest follow a long tail.
     values = ["hot"] * 600 + [f"v{i % 97}" for i in range(900)] + [f"rare{i}" for i in range(300)]
     exact = Counter(values)
     items = spark.createDataFrame([(v,) for v in values], "name string").repartition(5)
     error = 0.05
-    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        got = {r[0]: r[1] for r in misra_gries(items, "name", error).collect()}
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    got = {r.name: r.est_cnt for r in heavy_hitters(items, "name", 20, error).collect()}
+    assert heavy_hitters(items.limit(0), "name", 20, error).count() == 0
     n = len(values)
     assert len(got) <= 20
     for name, est in got.items():
