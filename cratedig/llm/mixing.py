@@ -26,7 +26,6 @@ MAX_CLASSES = {"source": 200, "lang": 20, "topic": 20}
 OTHER = "(other)"
 
 TOPICS = 8
-TOPIC_SAMPLE = 5_000
 TOPIC_FEATURES = 512
 
 # Targets are the present shares to this power: below 1, large classes give way to small ones.
@@ -42,25 +41,25 @@ MAX_ROUNDS = 1_000
 def with_topics(docs: DataFrame) -> DataFrame:
     """Documents (doc_id, source, lang, tokens, topic) with a topic from clusters of their words.
 
-    The clusters are fitted on at most ``TOPIC_SAMPLE`` documents, those with
-    the smallest id hashes, and every document is assigned to one. Tokens are
-    counted as words. A null text has none.
+    The clusters are fitted on all documents with a word. Tokens are counted as
+    words. A null text has none.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), "")
     text = docs.select("doc_id", "source", "lang", words.alias("words"))
     counted = Pipeline(stages=[
         HashingTF(numFeatures=TOPIC_FEATURES, inputCol="words", outputCol="counts"),
         Normalizer(inputCol="counts", outputCol="features"),
-    ])
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOPIC_SAMPLE)
-    sample = text.join(F.broadcast(ids), "doc_id", "left_semi").where(F.size("words") > 0)
-    features = counted.fit(text)
-    fitting = keep(docs.sparkSession, features.transform(sample).select("features"), "topic-sample")
-    n_words = F.size("words").cast("bigint").alias("tokens")
-    if fitting.isEmpty():
-        return text.select("doc_id", "source", "lang", n_words, F.lit("0").alias("topic"))
-    model = KMeans(k=TOPICS, seed=1, maxIter=10, featuresCol="features", predictionCol="cluster").fit(fitting)
-    return model.transform(features.transform(text)).select("doc_id", "source", "lang", n_words, F.col("cluster").cast("string").alias("topic"))
+    ]).fit(text).transform(text)
+    described = keep(
+        docs.sparkSession,
+        counted.select("doc_id", "source", "lang", F.size("words").cast("bigint").alias("tokens"), "features"),
+        "text-features",
+    )
+    worded = described.where("tokens > 0")
+    if worded.isEmpty():
+        return described.drop("features").withColumn("topic", F.lit("0"))
+    model = KMeans(k=TOPICS, seed=1, maxIter=10, featuresCol="features", predictionCol="cluster").fit(worded)
+    return model.transform(described).withColumn("topic", F.col("cluster").cast("string")).drop("features", "cluster")
 
 
 def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], max_weight: float = np.inf) -> np.ndarray:
