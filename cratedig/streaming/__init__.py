@@ -1,6 +1,6 @@
 """Structured Streaming jobs: running counts, a maintained sample and an incremental loader.
 
 Every job keeps its progress in a checkpoint folder and writes its state or
-results from ``foreachBatch`` with the batch id in the output path, so a batch
-that is replayed after a stop overwrites its own output instead of adding to it.
+results from ``foreachBatch`` with the batch id in the output path, so readers
+count a batch once even if it was replayed after a stop.
 """
