@@ -32,8 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics have flattened shares of the tokens."""
-    return _chosen(docs, mixing.mix(spark, docs))
+    """A sample in which sources, languages and topics have flattened shares of the tokens; it repeats documents of rare ones."""
+    drawn = mixing.mix(spark, docs).where("kept").select("doc_id", F.col("copies").cast("int").alias("copies"))
+    return docs.join(drawn, "doc_id").withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The tokens of every (source, language, topic) cell are summed up, and the cell
 weights are raked: scaled to the target shares of one property after another
-until all three hold (iterative proportional fitting). Documents are then
-sampled with a probability proportional to their cell's weight.
+until all three hold (iterative proportional fitting). A document of weight 2.3
+then enters the sample twice, and a third time with a probability of 0.3.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratedig.sources.kept import keep
 
 PROPERTIES = ("source", "lang", "topic")
 
-# Classes kept apart per property; rarer values share one class, so the table of cells stays small.
+# Classes kept apart per property besides those with a target; rarer values share one class, so the table of cells stays small.
 MAX_CLASSES = {"source": 200, "lang": 20, "topic": 20}
 OTHER = "(other)"
 
@@ -31,10 +31,6 @@ TOPIC_FEATURES = 512
 # Targets are the present shares to this power: below 1, large classes give way to small ones.
 FLATTEN = 0.8
 TOLERANCE = 1e-9
-
-# Largest cell weight, where 1 is the average. Small cells would otherwise reach
-# weights beside which all other documents have next to no chance.
-MAX_WEIGHT = 2.0
 MAX_ROUNDS = 1_000
 
 
@@ -82,8 +78,8 @@ def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], max_w
     return weights
 
 
-def _classed(documents: DataFrame) -> DataFrame:
-    """Null values and the rarest ones become a class of their own."""
+def _classed(documents: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """Null values become a class of their own, and so do the rarest ones that have no target."""
     for name in PROPERTIES:
         value = F.coalesce(F.col(name).cast("string"), F.lit("(none)"))
         rank = F.row_number().over(Window.orderBy(F.desc("held"), "value"))
@@ -91,39 +87,52 @@ def _classed(documents: DataFrame) -> DataFrame:
         frequent = sums.orderBy(F.desc("held"), "value").limit(MAX_CLASSES[name]).select("value", rank.alias("rank"))
         documents = (
             documents.withColumn("value", value).join(F.broadcast(frequent), "value", "left")
-            .withColumn(name, F.when(F.col("rank").isNotNull(), F.col("value")).otherwise(OTHER)).drop("value", "rank")
+            .withColumn(name, F.when(F.col("rank").isNotNull() | F.col("value").isin(list(targets.get(name, ()))), F.col("value")).otherwise(OTHER)).drop("value", "rank")
         )
     return documents
 
 
-def mix(spark: SparkSession, docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, max_weight: float = MAX_WEIGHT,
+def copies(weight: Column, *drawn_by: str, seed: int = 1) -> Column:
+    """How often a document of this weight enters the sample: its whole part, and once more with the rest as probability.
+
+    The draw depends on the columns ``drawn_by`` and the seed alone.
+    """
+    draw = (F.shiftrightunsigned(F.xxhash64(*drawn_by, F.lit(seed)), 11) + 0.5) / float(2**53)
+    return F.floor(weight) + (draw < weight - F.floor(weight)).cast("bigint")
+
+
+def mix(spark: SparkSession, docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, max_weight: float = np.inf,
         seed: int = 1) -> DataFrame:
-    """Per document its classes, tokens, sampling probability, and whether the sample keeps it.
+    """Per document its classes, tokens, weight, and how many copies of it the sample holds.
 
     ``targets`` maps source, lang or topic to wanted shares by class; classes
     not named share what is left as they do now. Without targets a property's
-    shares are flattened. The cell of greatest weight is kept whole, so the
-    sample holds at least 1 / ``max_weight`` of all tokens, as expected value.
-    The draw depends on doc_id and seed alone. Documents without words are kept with their cell's probability.
+    shares are flattened; where that contradicts a target, the target holds.
+    The sample has as many tokens as the documents, as expected value, unless
+    ``max_weight`` limits the copies. ``probability`` is that of at least one
+    copy, and ``kept`` tells whether there is one. The draw depends on doc_id
+    and seed alone. Documents without words enter at most once.
     """
-    documents = keep(spark, _classed(keep(spark, with_topics(docs), "topics")), "mixing")
+    targets = targets or {}
+    documents = keep(spark, _classed(keep(spark, with_topics(docs), "topics"), targets), "mixing")
     cells = documents.groupBy(*PROPERTIES).agg(F.sum("tokens").alias("tokens")).orderBy(*PROPERTIES).collect()
-    schema = "source string, lang string, topic string, weight double"
-    if not cells:
-        return documents.select("doc_id", *PROPERTIES, "tokens", F.lit(1.0).alias("probability"), F.lit(True).alias("kept"))
     tokens = np.array([c.tokens for c in cells], float)
-    coded = [np.unique([c[name] for c in cells], return_inverse=True) for name in PROPERTIES]
-    wanted = [
-        _target(list(names), np.bincount(codes, tokens) / max(tokens.sum(), 1), (targets or {}).get(name))
-        for name, (names, codes) in zip(PROPERTIES, coded, strict=True)
-    ]
-    weights = rake(np.stack([codes for _, codes in coded], axis=1), tokens, wanted, max_weight)
-    weights /= weights[tokens > 0].max() if tokens.any() else 1
+    # The last property raked holds exactly, so those with targets come last.
+    coded, wanted = [], []
+    for name in sorted(PROPERTIES, key=lambda name: name in targets):
+        names, codes = np.unique([c[name] for c in cells], return_inverse=True)
+        coded.append(codes)
+        wanted.append(_target(list(names), np.bincount(codes, tokens, len(names)) / max(tokens.sum(), 1), targets.get(name)))
+    weights = rake(np.stack(coded, axis=1), tokens, wanted, max_weight) if cells else tokens
     # One row per cell; the numbers of classes bound the table.
-    table = spark.createDataFrame([(*(c[n] for n in PROPERTIES), float(w)) for c, w in zip(cells, weights, strict=True)], schema)
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(2**53)
-    return documents.join(F.broadcast(table), list(PROPERTIES)).select(
-        "doc_id", *PROPERTIES, "tokens", F.least("weight", F.lit(1.0)).alias("probability"), (draw < F.col("weight")).alias("kept")
+    table = spark.createDataFrame(
+        [(*(c[n] for n in PROPERTIES), float(w)) for c, w in zip(cells, weights, strict=True)],
+        "source string, lang string, topic string, weight double",
+    )
+    weight = F.when(F.col("tokens") > 0, F.col("weight")).otherwise(F.least("weight", F.lit(1.0)))
+    weighted = documents.join(F.broadcast(table), list(PROPERTIES)).withColumn("weight", weight)
+    return weighted.withColumn("copies", copies(F.col("weight"), "doc_id", seed=seed)).select(
+        "doc_id", *PROPERTIES, "tokens", F.least("weight", F.lit(1.0)).alias("probability"), (F.col("copies") > 0).alias("kept"), "weight", "copies"
     )
 
 
@@ -135,7 +144,7 @@ def _target(names: list[str], shares: np.ndarray, wanted: Mapping[str, float] |
     target = np.where(named, [wanted.get(name, 0.0) for name in names], shares)
     rest = target[~named].sum()
     target[~named] *= max(1 - target[named].sum(), 0) / rest if rest else 0
-    return target / target.sum()
+    return target / max(target.sum(), 1e-300)
 
 
 def run_mix(spark: SparkSession, data_dir: str) -> DataFrame:
