@@ -6,7 +6,8 @@ vector nearer to pivot p than to q has no neighbour across if it is further
 than that distance from the plane between them, which follows from its
 distances to both; otherwise it also visits the cell of q. Each cell then
 compares its visitors and residents on its own, so every linked pair is found
-once from either side.
+once from either side. Vectors of different lengths have pivots and cells of
+their own and are never compared.
 
 How much that saves depends on the data. Clustered vectors visit few cells;
 vectors spread evenly over many dimensions visit most, and the join then
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from cratedig.sources.kept import keep
 
 MIN_COSINE = 0.95
 
-# Vectors per pivot, pivots at most, and vectors of either side that a task compares at a time.
+# Vectors per pivot, pivots of a length at most, and vectors of either side that a task compares at a time.
 CELL_VECTORS = 16_384
 MAX_PIVOTS = 256
 BLOCK_VECTORS = 16_384
@@ -49,23 +51,32 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return _unit(column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1))
 
 
-def _assign(pivots: np.ndarray, min_cosine: float):
+def _assign(pivots: dict[int, np.ndarray], min_cosine: float):
+    """Cells of each vector among the pivots of its length; a length without pivots is one cell."""
     reach = np.sqrt(2 - 2 * min_cosine) + DISTANCE_SLACK
-    between = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
-    schema = pa.schema([("id", pa.int64()), ("copies", pa.int64()), ("cell", pa.int32()), ("home", pa.bool_()), ("embedding", pa.list_(pa.float64()))])
+    between = {width: np.sqrt(np.maximum(2 - 2 * p @ p.T, 0)) for width, p in pivots.items()}
+    schema = pa.schema([
+        ("id", pa.int64()), ("copies", pa.int64()), ("width", pa.int32()), ("cell", pa.int32()), ("home", pa.bool_()), ("embedding", pa.list_(pa.float64())),
+    ])
+
+    def placed(batch: pa.RecordBatch, width: np.ndarray, cell: np.ndarray, home: np.ndarray) -> pa.RecordBatch:
+        columns = [batch.column("id"), batch.column("copies"), pa.array(width, pa.int32()), pa.array(cell, pa.int32()), pa.array(home), batch.column("embedding")]
+        return pa.RecordBatch.from_arrays(columns, schema=schema)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            square = 2 - 2 * _matrix(batch.column("embedding")) @ pivots.T
-            home = square.argmin(axis=1)
-            # Distance to the plane between the two pivots, times twice the distance of the pivots.
-            beyond = square - square[np.arange(len(home)), home][:, None]
-            row, cell = np.nonzero(beyond <= 2 * reach * between[home])
-            taken = batch.take(pa.array(row))
-            columns = [taken.column("id"), taken.column("copies"), pa.array(cell, pa.int32()), pa.array(cell == home[row]), taken.column("embedding")]
-            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+            widths = pc.list_value_length(batch.column("embedding")).to_numpy(zero_copy_only=False)
+            whole = ~np.isin(widths, list(pivots))
+            if whole.any():
+                yield placed(batch.filter(pa.array(whole)), widths[whole], np.zeros(whole.sum(), int), np.ones(whole.sum(), bool))
+            for width in np.unique(widths[~whole]).tolist():
+                alike = batch.filter(pa.array(widths == width))
+                square = 2 - 2 * _matrix(alike.column("embedding")) @ pivots[width].T
+                home = square.argmin(axis=1)
+                # Distance to the plane between the two pivots, times twice the distance of the pivots.
+                beyond = square - square[np.arange(len(home)), home][:, None]
+                row, cell = np.nonzero(beyond <= 2 * reach * between[width][home])
+                yield placed(alike.take(pa.array(row)), np.full(len(row), width), cell, cell == home[row])
 
     return assign
 
@@ -113,36 +124,36 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, min_cosine:
 
     ``vectors`` has a unique vec_id and an embedding; other columns are ignored.
     Null vectors, zero vectors and those with a null or non-finite component
-    link with nothing, and so do vectors of another length than the pivots,
-    which have the most common one. An empty table gives an empty result.
+    link with nothing. Vectors link only with others of their length. An empty
+    table gives an empty result.
     """
     value = F.col("embedding").cast("array<double>")
     finite = F.forall("embedding", lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists("embedding", lambda v: v != 0)
     # Adding 0.0 turns -0.0 into 0.0, so equal vectors group together.
     sound = vectors.select("vec_id", value.alias("embedding")).where(finite).select("vec_id", F.transform("embedding", lambda v: v + 0.0).alias("embedding"))
-    width = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if width is None:
-        return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sound = sound.where(F.size("embedding") == width["n"])
     classes = keep(spark, sound.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
 
-    n_pivots = min(MAX_PIVOTS, -(-classes.count() // CELL_VECTORS))
-    chosen = classes.orderBy(F.xxhash64("id"), "id").select("embedding").limit(n_pivots).collect()
-    pivots = _unit(np.array([r.embedding for r in chosen]))
+    # Only lengths with more vectors than a cell holds need pivots, so there are few of them.
+    lengths = classes.groupBy(F.size("embedding").alias("width")).count().where(F.col("count") > CELL_VECTORS).collect()
+    pivots = {}
+    for width, count in lengths:
+        alike = classes.where(F.size("embedding") == width)
+        chosen = alike.orderBy(F.xxhash64("id"), "id").select("embedding").limit(min(MAX_PIVOTS, -(-count // CELL_VECTORS))).collect()
+        pivots[width] = _unit(np.array([r.embedding for r in chosen]))
     placed = keep(
         spark,
         classes.select("id", "copies", "embedding").mapInArrow(
-            _assign(pivots, min_cosine), "id bigint, copies bigint, cell int, home boolean, embedding array<double>"
+            _assign(pivots, min_cosine), "id bigint, copies bigint, width int, cell int, home boolean, embedding array<double>"
         ),
         "vector-cells",
     )
     # Large cells are cut into blocks, and every block of residents meets every block of visitors.
-    blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    dealt = placed.join(blocks, "cell").withColumn("own", F.pmod(F.hash("id"), "blocks")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["cell", "id", "copies", "embedding"]
+    blocks = placed.groupBy("width", "cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
+    dealt = placed.join(blocks, ["width", "cell"]).withColumn("own", F.pmod(F.hash("id"), "blocks")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    columns = ["width", "cell", "id", "copies", "embedding"]
     residents = dealt.where("home").select(*columns, F.col("own").alias("i"), F.col("with").alias("j"), F.lit(True).alias("target"))
     visitors = dealt.select(*columns, F.col("with").alias("i"), F.col("own").alias("j"), F.lit(False).alias("target"))
-    compared = residents.union(visitors).groupBy("cell", "i", "j").applyInArrow(_compare(min_cosine), "id bigint, links bigint, other bigint")
+    compared = residents.union(visitors).groupBy("width", "cell", "i", "j").applyInArrow(_compare(min_cosine), "id bigint, links bigint, other bigint")
     compared = keep(spark, compared, "vector-links")
 
     counts = compared.groupBy("id").agg(F.sum("links").alias("links"))

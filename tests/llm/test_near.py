@@ -67,3 +67,13 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors.near_duplicate_vectors(spark, table).collect()}
     assert got == {i: (int(links[i]), want[i], want[i] == i) for i in want}
     assert near_vectors.near_duplicate_vectors(spark, table.limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 20)
+    draw = np.random.default_rng(6)
+    vectors = [v.tolist() for width, n in ((8, 50), (5, 30), (3, 4)) for v in draw.normal(size=(n, width))]
+    table = spark.createDataFrame(list(enumerate(vectors + [[2 * x for x in v] for v in vectors])), "vec_id long, embedding array<double>")
+    unit = [np.array(v) / np.linalg.norm(v) for v in vectors * 2]
+    want = {i: sum(len(a) == len(b) and a @ b >= 0.95 for b in unit) - 1 for i, a in enumerate(unit)}
+    assert {r.vec_id: r.n_links for r in near_vectors.near_duplicate_vectors(spark, table).collect()} == want
