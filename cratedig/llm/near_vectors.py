@@ -75,7 +75,8 @@ def _assign(pivots: dict[int, np.ndarray], min_cosine: float):
                 home = square.argmin(axis=1)
                 # Distance to the plane between the two pivots, times twice the distance of the pivots.
                 beyond = square - square[np.arange(len(home)), home][:, None]
-                row, cell = np.nonzero(beyond <= 2 * reach * between[width][home])
+                # Pivots that coincide have no distance to scale the slack by.
+                row, cell = np.nonzero(beyond <= 2 * reach * between[width][home] + DISTANCE_SLACK)
                 yield placed(alike.take(pa.array(row)), np.full(len(row), width), cell, cell == home[row])
 
     return assign

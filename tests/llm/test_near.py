@@ -77,3 +77,11 @@ def test_vectors_of_every_length_are_linked(spark, monkeypatch):
     unit = [np.array(v) / np.linalg.norm(v) for v in vectors * 2]
     want = {i: sum(len(a) == len(b) and a @ b >= 0.95 for b in unit) - 1 for i, a in enumerate(unit)}
     assert {r.vec_id: r.n_links for r in near_vectors.near_duplicate_vectors(spark, table).collect()} == want
+
+
+def test_scaled_copies_as_pivots_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 10)
+    draw = np.random.default_rng(7)
+    base = draw.normal(size=8)
+    table = spark.createDataFrame([(i, (base * x).tolist()) for i, x in enumerate(draw.uniform(1, 9, 200))], "vec_id long, embedding array<double>")
+    assert {r.n_links for r in near_vectors.near_duplicate_vectors(spark, table).collect()} == {199}
