@@ -28,13 +28,22 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near duplicates."""
-    return _chosen(docs, near_text.near_duplicates(spark, docs))
+    rows = _keyed(spark, docs)
+    groups = near_text.near_duplicates(spark, rows.select(F.col("key").alias("doc_id"), "row.text"))
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    chosen = members.groupBy("component_id").agg(first.alias("first")).select("first.key")
+    return rows.join(chosen, "key", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics have flattened shares of the tokens; it repeats documents of rare ones."""
-    drawn = mixing.mix(spark, docs).where("kept").select("doc_id", F.col("copies").cast("int").alias("copies"))
-    return docs.join(drawn, "doc_id").withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select(docs.columns)
+    rows = _keyed(spark, docs)
+    mixed = mixing.mix(spark, rows.select(F.col("key").alias("doc_id"), "row.text", "row.lang", "row.source"))
+    weighted = rows.join(mixed.select(F.col("doc_id").alias("key"), "weight"), "key")
+    # Drawn by content, as keys depend on how the table is stored.
+    copies = mixing.copies(F.col("weight"), "row.doc_id", "row.text").cast("int")
+    return weighted.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +51,12 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return piece_tokens.encode_documents(docs, piece_tokens.default_model())
 
 
-def _chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Every document as a ``row`` with a ``key`` of its own, since ids may be null or repeated.
+
+    The table is written, so a row has the same key whenever it is read.
+    """
+    return keep(spark, docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
 
 
 STAGES = [
