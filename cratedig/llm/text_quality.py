@@ -19,13 +19,14 @@ NOT_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]+"
 WINDOW_WORDS = 8
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in a is that it for was as on be with by an are this from at or not "
-    "der die das und den von zu mit sich des auf für ist im dem nicht ein eine als auch "
-    "de la le les et un une du en que qui dans pour est par sur au pas plus "
-    "el los las y por con no su para se lo como más del al una"
-).split()
+# Frequent function words by language code.
+STOP_WORDS = {
+    "en": "the of and to in a is that it for was as on be with by an are this from at or not".split(),
+    "de": "der die das und den von zu mit sich des auf für ist im dem nicht ein eine als auch".split(),
+    "fr": "de la le les et un une du en que qui dans pour est par sur au pas plus".split(),
+    "es": "el los las y por con no su para se lo como más del al una".split(),
+}
+ALL_STOP_WORDS = sorted(set().union(*STOP_WORDS.values()))
 
 
 class Rule(NamedTuple):
@@ -85,13 +86,15 @@ def _repeated_words(words: Column) -> Column:
     ))))
 
 
-def text_measures(text: Column) -> Column:
+def text_measures(text: Column, lang: Column) -> Column:
     """A struct of counts over a whole text; null counts as empty.
 
     n_words, word_chars (code points inside words), n_symbols, n_lines (with a
-    word), n_dup_lines (equal to an earlier one), n_repeat_words, n_stop_words.
+    word), n_dup_lines (equal to an earlier one), n_repeat_words, n_stop_words
+    (null unless the language, such as en or en-US, has a list of them).
     """
     text = F.coalesce(text, F.lit(""))
+    listed = F.lower(F.regexp_extract(lang, "^[A-Za-z]+", 0)).isin(list(STOP_WORDS))
 
     def measured(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
@@ -102,7 +105,7 @@ def text_measures(text: Column) -> Column:
             F.size(held).cast("bigint").alias("n_lines"),
             (F.size(held) - F.size(F.array_distinct(held))).cast("bigint").alias("n_dup_lines"),
             _repeated_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("bigint").alias("n_stop_words"),
+            F.when(listed, F.size(F.filter(words, lambda w: F.lower(w).isin(ALL_STOP_WORDS))).cast("bigint")).alias("n_stop_words"),
         ))
 
     return let(F.array_remove(F.split(text, SPACES), ""), measured)
@@ -131,12 +134,17 @@ def breaks(rules: tuple[Rule, ...], measures: Column) -> Column:
     return reduce(Column.__or__, map(broken, rules))
 
 
+def _measured(docs: DataFrame) -> Column:
+    return text_measures(F.col("text"), F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string"))
+
+
 def score_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Counts and verdict per document; rows are judged one by one, other columns are ignored.
+    """Counts and verdict per document; rows are judged one by one by text and lang, other columns are ignored.
 
-    A null, empty or blank text has no word and fails the base rules.
+    A null, empty or blank text has no word and fails the base rules. Stop
+    words count only for texts whose language is given and has a list.
     """
-    measured = docs.select("doc_id", text_measures(F.col("text")).alias("m"))
+    measured = docs.select("doc_id", _measured(docs).alias("m"))
     failed = breaks(BASE_RULES, F.col("m"))
     return measured.select(
         "doc_id",
@@ -150,7 +158,7 @@ def score_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
 
 def keep_good_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text passes all rules, unchanged."""
-    verdict = let(text_measures(F.col("text")), lambda m: ~breaks((*BASE_RULES, *rules), m))
+    verdict = let(_measured(docs), lambda m: ~breaks((*BASE_RULES, *rules), m))
     return docs.where(verdict)
 
 
