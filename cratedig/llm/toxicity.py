@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted lexicon that is learned from labelled documents.
 
-Texts are folded first: letters that look like Latin ones, accented letters
-and digits that stand for letters become plain letters, everything else a
-space. An Aho-Corasick automaton then finds all terms of the lexicon in one
+Texts are folded first: letters that look like Latin ones, accented and styled
+letters and digits that stand for letters become plain letters, marks and
+characters without width vanish, everything else becomes a space. An Aho-Corasick automaton then finds all terms of the lexicon in one
 pass, whole words and word beginnings alike. Phrases in which a term is
 harmless take its weight back. The total is set against the text's length.
 """
@@ -39,22 +39,23 @@ LOOKALIKES = dict(zip("авекмнорстухіјѕԁαβεικνορτυχ",
 LEET = dict(zip("0134578@$", "oieastbas", strict=True))
 
 
-def fold_table() -> dict[int, str]:
-    """Plain letter or space for each character that folding changes (up to U+052F)."""
-    table = {}
-    for code in range(0x530):
+class _Folding(dict):
+    """Plain letter, space or None (to drop) for each character of a decomposed text, found when first met."""
+
+    def __missing__(self, code: int) -> str | None:
         char = chr(code)
-        plain = LEET.get(char) or LOOKALIKES.get(char) or unicodedata.normalize("NFKD", char)[0]
-        table[code] = plain if plain.isalpha() else " "
-    return table
+        plain = LEET.get(char) or LOOKALIKES.get(char) or char
+        dropped = unicodedata.category(char) in ("Mn", "Me", "Cf")
+        self[code] = None if dropped else plain if plain.isalpha() else " "
+        return self[code]
 
 
-FOLD = fold_table()
+FOLD = _Folding()
 
 
 def fold(text: str) -> str:
     """The text in plain lower-case letters, with a space at either end."""
-    return f" {text.lower().translate(FOLD)} "
+    return f" {unicodedata.normalize('NFKD', text).lower().translate(FOLD)} "
 
 
 class Lexicon(NamedTuple):
