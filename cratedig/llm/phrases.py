@@ -8,9 +8,10 @@ a correction, so every word starts exactly one counted run. The count of a
 shorter phrase is then the flow out of its nodes: the sum over all runs that
 start with it.
 
-Words rarer than the least count of a phrase can't be part of one. They cut
-pieces like punctuation does. To tell them, a table of fixed size holds the
-summed counts of all words that share a hash.
+Words and pairs of neighbours that are rarer than the least count of a phrase
+can't be part of one, so texts are cut there as at punctuation. To tell them,
+every task gets a bitmap of fixed size in which all frequent ones are marked by
+their hash. Where two share a bit, fewer cuts are made; the counts stay exact.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +37,10 @@ TOP = 2_000
 # A phrase is dropped if a longer one that holds it has at least this percentage of its occurrences.
 COVER_PERCENT = 80
 
-# Counters of the table that tells rare words.
-COUNTERS = 1 << 22
+# Size of the bitmaps that tell rare words and pairs; 2**26 bits take 8 MB in each worker.
+BITMAP_BITS = 1 << 26
+# Bits in each binary that Spark's bitmap functions return.
+CHUNK_BITS = 32_768
 
 SLICE_BYTES = 4_000_000
 
@@ -69,37 +73,71 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang), len(words)), words, pa.array(counts).filter(real)], names=["lang", "word", "n"])
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts the longest run of up to four common words that starts at each word, as its first three words and the fourth."""
+def _common_words(lang: str, tokens: pa.DictionaryArray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token its number, or -1 if it is rare or ends a piece, and the hash of its word."""
+    prefix = f"{lang}\t".encode()
+    hashes = np.array([zlib.crc32(prefix + w) for w in tokens.dictionary.to_pylist()], np.uint32)
+    wanted = _marked(words, hashes) & pc.not_equal(tokens.dictionary, BREAK).to_numpy(zero_copy_only=False)
+    code = tokens.indices.to_numpy()
+    return np.where(wanted[code], code, -1).astype(np.int32), hashes[code]
+
+
+def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
+    """Hash of each word with the next one."""
+    return hashes[:-1] * np.uint32(0x9E3779B1) + hashes[1:]
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], words: Broadcast) -> Iterator[pa.RecordBatch]:
     for lang, tokens in _by_language(batches):
-        prefix, words = f"{lang}\t".encode(), tokens.dictionary
-        wanted = np.array([w != BREAK and common[zlib.crc32(prefix + w) % len(common)] for w in words.to_pylist()])
-        code = tokens.indices.to_numpy()
-        code = np.where(wanted[code], code, -1).astype(np.int32)
-        run = [code]
+        code, hashes = _common_words(lang, tokens, words.value)
+        pairs, counts = np.unique(_pair_hashes(hashes)[(code[:-1] >= 0) & (code[1:] >= 0)], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(counts)], names=["hash", "n"])
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch], words: Broadcast, pairs: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Counts the longest run of up to four words that starts at each word, as its first three words and the fourth."""
+    for lang, tokens in _by_language(batches):
+        code, hashes = _common_words(lang, tokens, words.value)
+        joined = np.append((code[1:] >= 0) & _marked(pairs.value, _pair_hashes(hashes)), False)
+        run, whole = [code], code >= 0
         for k in range(1, MAX_WORDS):
-            after = np.append(code[k:], np.full(min(k, len(code)), -1, np.int32))
-            run.append(np.where(run[-1] < 0, np.int32(-1), after))
-        starts = (code >= 0) & (run[1] >= 0)  # single words are counted already
+            whole = whole & np.append(joined[k - 1 :], np.zeros(min(k - 1, len(code)), bool))
+            run.append(np.where(whole, np.append(code[k:], np.full(min(k, len(code)), -1, np.int32)), np.int32(-1)))
         names = [f"w{k}" for k in range(MAX_WORDS)]
-        runs = pa.table([pa.array(c[starts]) for c in run], names=names).group_by(names, use_threads=False).aggregate([([], "count_all")])
-        names_of = pa.array([w if w != BREAK else None for w in words.to_pylist()], pa.binary()).cast(pa.string())
-        word = [names_of.take(pc.if_else(pc.less(c, 0), None, c)) for c in (runs[n].combine_chunks() for n in names)]
+        # Single words are counted already.
+        runs = pa.table([pa.array(c[run[1] >= 0]) for c in run], names=names).group_by(names, use_threads=False).aggregate([([], "count_all")])
+        spelled = tokens.dictionary.filter(pc.not_equal(tokens.dictionary, BREAK)).cast(pa.string())
+        moved = pa.array(np.cumsum(pc.not_equal(tokens.dictionary, BREAK).to_numpy(zero_copy_only=False)) - 1)
+        word = [spelled.take(moved.take(pc.if_else(pc.less(c, 0), None, c))) for c in (runs[n].combine_chunks() for n in names)]
         node = pc.binary_join_element_wise(*word[:-1], " ", null_handling="skip")
         columns = [pa.repeat(pa.scalar(lang), runs.num_rows), node, word[-1], runs["count_all"].combine_chunks()]
         yield pa.RecordBatch.from_arrays(columns, names=["lang", "node", "last", "n"])
 
 
+def _bitmap(hashes: DataFrame) -> Broadcast:
+    """A bitmap of ``BITMAP_BITS`` in which every value of the column ``hash`` is marked, sent to all tasks."""
+    place = F.col("hash") % BITMAP_BITS + 1
+    chunks = hashes.groupBy(F.bitmap_bucket_number(place).alias("chunk")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros((BITMAP_BITS // CHUNK_BITS, CHUNK_BITS // 8), np.uint8)
+    for row in chunks.collect():
+        bits[row.chunk - 1] = np.frombuffer(row.bits, np.uint8)
+    return hashes.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes % np.uint32(BITMAP_BITS)
+    return (bitmap[place >> np.uint32(3)] >> (place & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def count_phrases(spark: SparkSession, docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
     """Phrases of one to four words with at least ``min_count`` occurrences (lang, phrase, f), and all words per language (lang, n)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     words = keep(spark, texts.mapInArrow(_count_words, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
-    counter = F.crc32(F.concat_ws("\t", "lang", "word")) % COUNTERS
-    used = words.groupBy(counter.alias("counter")).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("counter").toArrow()
-    common = np.zeros(COUNTERS, bool)
-    common[used["counter"].to_numpy()] = True
+    frequent = F.col("n") >= min_count
+    common = _bitmap(words.where(frequent).select(F.crc32(F.concat_ws("\t", "lang", "word")).alias("hash")))
+    pairs = texts.mapInArrow(partial(_count_pairs, words=common), "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    runs = texts.mapInArrow(partial(_count_runs, words=common, pairs=_bitmap(pairs.where(frequent))), "lang string, node string, last string, n bigint")
 
-    runs = texts.mapInArrow(partial(_count_runs, common=common), "lang string, node string, last string, n bigint")
     # Dealt out by node once, edges and nodes are both summed where they are.
     edges = runs.repartition("lang", "node").groupBy("lang", "node", "last").agg(F.sum("n").alias("f"))
     parts = F.when(F.col("last").isNotNull() & (F.col("f") >= min_count), F.array("last", F.lit(None))).otherwise(F.array(F.lit(None).cast("string")))
