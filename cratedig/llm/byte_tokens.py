@@ -11,7 +11,6 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,9 +31,6 @@ WORDS = re.compile(
 )
 LATIN_WORD = re.compile(f" ?[{LATIN}]+")
 
-# The byte-level pre-tokenizer: contractions, letters, numbers, other characters, white space.
-PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
 
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies.
@@ -58,12 +54,17 @@ class ByteVocabulary:
         left, right, merged = (np.array(x, np.int64) for x in zip(*((ids[a], ids[b], ids[a + b]) for a, b in pairs)))
         self.table = MergeTable(left, right, np.arange(len(pairs)), merged)
         self.byte_ids = np.array([ids[c] for c in byte_letters()], np.int32)
+        self.split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
 
     def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols of each word and how many it has, merging all pre-tokens of all words together."""
-        parts = [[w] if LATIN_WORD.fullmatch(w) else PRE_TOKENS.findall(w) for w in words]
+        """Symbols of each word and how many it has, merging all pre-tokens of all words together.
+
+        A Latin word is one pre-token. The library splits the others, as its
+        tables tell which characters count as letters or numbers.
+        """
+        parts = [[w] if LATIN_WORD.fullmatch(w) else [w[a:b] for _, (a, b) in self.split(w)] for w in words]
         raw = [p.encode("utf-8") for ps in parts for p in ps]
         symbols = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
         symbols, lengths = self.table.merge(symbols, np.fromiter(map(len, raw), np.int64, len(raw)))

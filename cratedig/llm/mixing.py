@@ -14,18 +14,16 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.sources.kept import keep
 
 PROPERTIES = ("source", "lang", "topic")
 
-# Classes kept apart per property besides those with a target; rarer values share one class, so the table of cells stays small.
-MAX_CLASSES = {"source": 200, "lang": 20, "topic": 20}
-OTHER = "(other)"
-
 TOPICS = 8
+# Rounds in which first cluster centres are drawn, so that rare kinds of texts are found beside very many equal ones.
+INIT_ROUNDS = 5
 TOPIC_FEATURES = 512
 
 # Targets are the present shares to this power: below 1, large classes give way to small ones.
@@ -37,8 +35,9 @@ MAX_ROUNDS = 1_000
 def with_topics(docs: DataFrame) -> DataFrame:
     """Documents (doc_id, source, lang, tokens, topic) with a topic from clusters of their words.
 
-    The clusters are fitted on all documents with a word. Tokens are counted as
-    words. A null text has none.
+    The clusters are fitted on all documents with a word. If these have no more
+    than ``TOPICS`` different sets of features, each is a topic. Tokens are
+    counted as words. A null text has none.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), "")
     text = docs.select("doc_id", "source", "lang", words.alias("words"))
@@ -52,9 +51,12 @@ def with_topics(docs: DataFrame) -> DataFrame:
         "text-features",
     )
     worded = described.where("tokens > 0")
-    if worded.isEmpty():
-        return described.drop("features").withColumn("topic", F.lit("0"))
-    model = KMeans(k=TOPICS, seed=1, maxIter=10, featuresCol="features", predictionCol="cluster").fit(worded)
+    kind = F.xxhash64("features")
+    kinds = [r.kind for r in worded.select(kind.alias("kind")).distinct().limit(TOPICS + 1).collect()]
+    if len(kinds) <= TOPICS:
+        number = F.array_position(F.lit(sorted(kinds)).cast("array<bigint>"), kind)
+        return described.withColumn("topic", number.cast("string")).drop("features")
+    model = KMeans(k=TOPICS, seed=1, maxIter=10, initSteps=INIT_ROUNDS, featuresCol="features", predictionCol="cluster").fit(worded)
     return model.transform(described).withColumn("topic", F.col("cluster").cast("string")).drop("features", "cluster")
 
 
@@ -78,20 +80,6 @@ def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], max_w
     return weights
 
 
-def _classed(documents: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
-    """Null values become a class of their own, and so do the rarest ones that have no target."""
-    for name in PROPERTIES:
-        value = F.coalesce(F.col(name).cast("string"), F.lit("(none)"))
-        rank = F.row_number().over(Window.orderBy(F.desc("held"), "value"))
-        sums = documents.groupBy(value.alias("value")).agg(F.sum("tokens").alias("held"))
-        frequent = sums.orderBy(F.desc("held"), "value").limit(MAX_CLASSES[name]).select("value", rank.alias("rank"))
-        documents = (
-            documents.withColumn("value", value).join(F.broadcast(frequent), "value", "left")
-            .withColumn(name, F.when(F.col("rank").isNotNull() | F.col("value").isin(list(targets.get(name, ()))), F.col("value")).otherwise(OTHER)).drop("value", "rank")
-        )
-    return documents
-
-
 def copies(weight: Column, *drawn_by: str, seed: int = 1) -> Column:
     """How often a document of this weight enters the sample: its whole part, and once more with the rest as probability.
 
@@ -112,9 +100,14 @@ def mix(spark: SparkSession, docs: DataFrame, targets: Mapping[str, Mapping[str,
     ``max_weight`` limits the copies. ``probability`` is that of at least one
     copy, and ``kept`` tells whether there is one. The draw depends on doc_id
     and seed alone. Documents without words enter at most once.
+
+    Every combination of a source, a language and a topic is one number on the
+    driver, so sources should be collections, not single pages.
     """
     targets = targets or {}
-    documents = keep(spark, _classed(keep(spark, with_topics(docs), "topics"), targets), "mixing")
+    # Null values are a class of their own.
+    classes = {name: F.coalesce(F.col(name).cast("string"), F.lit("(none)")) for name in PROPERTIES}
+    documents = keep(spark, with_topics(docs).withColumns(classes), "mixing")
     cells = documents.groupBy(*PROPERTIES).agg(F.sum("tokens").alias("tokens")).orderBy(*PROPERTIES).collect()
     tokens = np.array([c.tokens for c in cells], float)
     # The last property raked holds exactly, so those with targets come last.
@@ -124,13 +117,12 @@ def mix(spark: SparkSession, docs: DataFrame, targets: Mapping[str, Mapping[str,
         coded.append(codes)
         wanted.append(_target(list(names), np.bincount(codes, tokens, len(names)) / max(tokens.sum(), 1), targets.get(name)))
     weights = rake(np.stack(coded, axis=1), tokens, wanted, max_weight) if cells else tokens
-    # One row per cell; the numbers of classes bound the table.
     table = spark.createDataFrame(
         [(*(c[n] for n in PROPERTIES), float(w)) for c, w in zip(cells, weights, strict=True)],
         "source string, lang string, topic string, weight double",
     )
     weight = F.when(F.col("tokens") > 0, F.col("weight")).otherwise(F.least("weight", F.lit(1.0)))
-    weighted = documents.join(F.broadcast(table), list(PROPERTIES)).withColumn("weight", weight)
+    weighted = documents.join(table, list(PROPERTIES)).withColumn("weight", weight)
     return weighted.withColumn("copies", copies(F.col("weight"), "doc_id", seed=seed)).select(
         "doc_id", *PROPERTIES, "tokens", F.least("weight", F.lit(1.0)).alias("probability"), (F.col("copies") > 0).alias("kept"), "weight", "copies"
     )

@@ -17,6 +17,8 @@ from cratedig.session import new_work_dir
 
 ROW_OVERHEAD_BYTES = 16
 
+SHARD_SCHEMA = "doc_id bigint, text string, grown_shard int, row bigint, shard int"
+
 # monotonically_increasing_id: the partition stands above this bit, the row's number in it below.
 PARTITION_BIT = 33
 
@@ -40,6 +42,8 @@ def write_shards(docs: DataFrame, target: str, weights: Sequence[float], next_we
     ``grown_shard`` tells where a row would go if a shard of ``next_weight``
     were added. Rows are dealt out by ranges of (shard, key hash), so shards of
     any size are written by many tasks, and few files hold more than one shard.
+    A null text is stored as null; repeated rows are all kept, and rows with a
+    null id go to one shard. An empty table gives a store without rows.
     """
     rows = docs.select(
         "doc_id",
@@ -57,10 +61,11 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """Per stored row: its size, checksum, shard, and slot, which counts the shard's rows from 0.
 
     Slots follow the order of writing. Each file's rows are numbered already,
-    so only the number of rows per shard and writing task is summed up.
+    so only the number of rows per shard and writing task is summed up. A null
+    text has no bytes.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = spark.read.parquet(path).select(
+    rows = spark.read.schema(SHARD_SCHEMA).parquet(path).select(
         "doc_id",
         (F.octet_length(text) + ROW_OVERHEAD_BYTES).cast("bigint").alias("size"),
         F.crc32(text).alias("text_crc32"),

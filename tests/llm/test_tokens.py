@@ -68,3 +68,11 @@ def test_planes_give_back_every_document(spark, docs, no_docs, byte_vocabulary,
     assert got == want
     write_id_planes(no_docs, os.path.join(tmp_dir, "none"), byte_vocabulary)
     assert read_id_planes(spark, os.path.join(tmp_dir, "none")).count() == 0
+
+
+def test_every_character_before_a_contraction_counts_as_the_library_does(byte_vocabulary):
+    texts = [f"{chr(c)}'ll" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    tokenizer = Tokenizer.from_file(byte_vocabulary)
+    for i in range(0, len(texts), 100_000):
+        some = texts[i : i + 100_000]
+        assert count_text_tokens(some, byte_vocabulary).tolist() == [len(e.ids) for e in tokenizer.encode_batch(some, add_special_tokens=False)]
