@@ -1,88 +1,80 @@
 """Connected components of a large graph with DataFrame joins.
 
-Uses the alternating large-star / small-star rounds of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (SoCC 2014), which converge
-in O(log^2 n) rounds. Each round is a grouped minimum and a join; the edge
-table is written to the shared work folder after every round and read back,
-so lineage stays short and a lost executor recomputes at most one round. A hub with very many neighbours is
-handled by map-side partial aggregation of the minimum and by adaptive
-execution's skew-join splitting.
+Alternates the large-star and small-star steps of Kiveris et al., "Connected
+Components in MapReduce and Beyond" (SoCC 2014), which converge in O(log^2 n)
+rounds. Large-star hangs each node's greater neighbours on its smallest
+neighbour, small-star its smaller ones, until every node hangs on its
+component's smallest. Every round is written to the shared work folder, so
+lineage stays short and a lost executor repeats at most one round.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+from cratedig.sources.kept import keep
 
 
-def _large_star(edges: DataFrame, path: str) -> DataFrame:
-    """Link every larger neighbour of each node to the node's smallest neighbourhood member.
+def dealt_anew(grouped: DataFrame, column: str) -> DataFrame:
+    """Deals an aggregate out by another column than its key, before it is joined by that key.
 
-    The minima are written to ``path`` and read back: a join with a stored table
-    can be split on a hub, one with an aggregate on the same key can't.
+    A join with an aggregate on the same key takes it where it is, and then
+    one task gets all rows of a hot key. If both sides are dealt out for the
+    join, adaptive execution can split that key.
     """
-    d = _both_ways(edges)
-    mins = _written(d.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")), path)
-    out = d.join(mins, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return out.where(F.col("a") != F.col("b")).distinct()
+    return grouped.repartition(column)
+
+
+def _hang(edges: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Hangs the other end of each edge on the least neighbour of its node."""
+    hung = edges.join(dealt_anew(smallest, "least"), "node").where("other != least")
+    return hung.select(F.col("other").alias("node"), F.col("least").alias("other"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    smallest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
+    return _hang(both.where("other > node"), smallest).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    d = _both_ways(edges).where(F.col("b") < F.col("a"))
-    mins = d.groupBy("a").agg(F.min("b").alias("m"))
-    linked = d.join(mins, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    centre = mins.select("a", F.col("m").alias("b"))
-    return linked.union(centre).where(F.col("a") != F.col("b")).distinct()
+    smallest = edges.groupBy("node").agg(F.min("other").alias("least"))
+    return _hang(edges, smallest).union(smallest.select("node", F.col("least").alias("other"))).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge joins a leaf to its star's centre, the smaller node.
+def _contents(edges: DataFrame) -> tuple:
+    """Number and order-free hash of a table's edges; equal for equal tables."""
+    return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(node, other))")).first())
 
-    That is the fixed point of the rounds: each component is then a star around
-    its smallest node. A node may be the larger end of at most one edge, and a
-    node that is the larger end of an edge is never the smaller end of one.
-    """
-    canon = edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
-    ends = canon.select(F.col("hi").alias("n"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")).union(
-        canon.select(F.col("lo").alias("n"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo"))
-    )
-    per_node = ends.groupBy("n").agg(F.sum("as_hi").alias("h"), F.max("as_lo").alias("l"))
-    bad = per_node.where((F.col("h") > 1) | ((F.col("h") >= 1) & (F.col("l") >= 1)))
-    return bad.limit(1).count() == 0
 
+def component_labels(links: DataFrame) -> DataFrame:
+    """The smallest id reachable from every id that occurs in ``links`` (a, b), as (node, component).
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    Links have no direction; repeated links, links of an id to itself and null
+    ends are allowed and ignored. An id on self-links alone is not returned.
+    """
+    spark = links.sparkSession
+    pairs = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    edges = keep(spark, pairs.distinct(), "links")
+    before, now = None, _contents(edges)
+    while before != now:
+        hung = keep(spark, _large_star(edges), "links")
+        edges = keep(spark, _small_star(hung), "links")
+        before, now = now, _contents(edges)
+    return edges.select("node", F.col("other").alias("component")).union(
+        edges.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
+    )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component, plus the component size.
 
     ``nodes`` has one column ``node`` (bigint); ``edges`` has ``a`` and ``b``
-    (bigint, undirected). Returns (node, component, component_size). Each
-    round's edges are written under ``work_dir`` (a fresh folder on shared storage).
+    (bigint, undirected). Returns (node, component, component_size).
     """
-    current = _written(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct(), f"{work_dir}/round-0")
-    # The input is tested only after the first round: a star forest is a fixed
-    # point of a round, so the rare input that already is one costs one round,
-    # while every other input saves a convergence job.
-    for round_no in count(1):
-        hung = _large_star(current, f"{work_dir}/minima-{round_no}")
-        current = _written(_small_star(hung), f"{work_dir}/round-{round_no}")
-        if _is_star_forest(current):
-            break
-    labels = _both_ways(current).groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component"))
-    all_nodes = nodes.select("node").distinct()
-    labelled = all_nodes.join(labels.withColumnRenamed("a", "node"), "node", "left").select(
+    labelled = nodes.select("node").distinct().join(component_labels(edges), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
-    sizes = _written(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), f"{work_dir}/sizes")
-    return labelled.join(sizes, "component").select("node", "component", "component_size")
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(dealt_anew(sizes, "component_size"), "component").select("node", "component", "component_size")

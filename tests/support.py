@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from contextlib import contextmanager
 
 import duckdb
 
@@ -40,3 +41,23 @@ def assert_same_rows(df, sql: str, data_dir: str, ordered: bool = False) -> None
     else:
         g, w = as_multiset(got), as_multiset(want)
         assert g == w, f"only in spark: {list((g - w).items())[:5]} only in sql: {list((w - g).items())[:5]}"
+
+
+@contextmanager
+def low_skew_limits(spark):
+    """No broadcast joins, and partitions of a few kilobytes count as skewed."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -6,11 +6,14 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from cratedig.operators import graph
+from cratedig.operators.graph import component_labels, connected_components
 from cratedig.operators.sketches import heavy_hitters
 from cratedig.plans import sketch_reports as sk
 from cratedig.plans.duck_sql import id_list
-from tests.support import duck_rows
+from tests.support import duck_rows, low_skew_limits
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -129,10 +132,20 @@ def test_heavy_hitter_laws_over_many_tasks(spark):
     ],
     ids=["isolated", "one_edge", "star_already", "path_and_loop"],
 )
-def test_components_of_small_graphs(spark, tmp_dir, edges, nodes, want):
-    from cratedig.operators.graph import connected_components
-
+def test_components_of_small_graphs(spark, edges, nodes, want):
     e = spark.createDataFrame(edges, "a bigint, b bigint")
     all_nodes = spark.createDataFrame([(n,) for n in nodes] + [(x,) for pair in edges for x in pair], "node bigint")
-    got = {r.node: (r.component, r.component_size) for r in connected_components(all_nodes, e, tmp_dir + "/cc").collect()}
+    got = {r.node: (r.component, r.component_size) for r in connected_components(all_nodes, e).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("hub", [0, 100_000], ids=["smallest", "largest"])
+def test_a_hub_is_split_over_tasks(spark, hub):
+    edges = spark.range(1, 4_001).select(F.greatest("id", F.lit(hub)).alias("node"), F.least("id", F.lit(hub)).alias("other"))
+    with low_skew_limits(spark):
+        step = (graph._small_star if hub else graph._large_star)(edges)
+        step.collect()
+        plan = step._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in plan
+    links = edges.select(F.col("node").alias("a"), F.col("other").alias("b"))
+    assert component_labels(links).where(F.col("component") == min(hub, 1)).count() == 4_001
