@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.llm.components import connected_components
 from cratedig.llm.words import ragged_take, text_slices
+from cratedig.operators.graph import component_labels, dealt_anew
 from cratedig.sources.kept import keep
 
 SHINGLE_WORDS = 5
@@ -34,7 +34,7 @@ MIN_PERCENT = 75
 BANDS, ROWS = 32, 4
 
 # Shingles in a block of a band's members; a task compares two blocks at a time.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 _random = np.random.default_rng(20_240_501)
 BYTE_CODES = _random.integers(0, 2**64, 256, np.uint64)
@@ -196,26 +196,31 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     heads = worded.select(F.col("doc_id").alias("id"), "n_shingles", "bands").join(classes.select("id"), "id", "left_semi")
     members = heads.select("id", "n_shingles", F.explode("bands").alias("band"))
     centres = members.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = keep(spark, members.join(centres, "band"), "shared-bands")
+    shared = keep(spark, _with_centres(members, centres), "shared-bands")
 
     crowded = shared.select(F.col("id").alias("doc_id")).distinct()
     sets = keep(spark, texts.join(crowded, "doc_id", "left_semi").mapInArrow(_sets, "id bigint, shingles array<bigint>"), "shingle-sets")
     met = shared.where("id != centre").groupBy("id", "centre").agg(F.count("*").alias("times"))
     closest = met.groupBy("id").agg(F.max_by("centre", F.struct("times", -F.col("centre"))).alias("a"))
     links = keep(spark, _confirmed(closest.select("a", F.col("id").alias("b")), sets), "text-links")
-    grouped = connected_components(spark, links)
+    grouped = component_labels(links)
 
     found = keep(spark, _search_bands(shared, keep(spark, grouped, "text-components"), sets), "text-links")
     if not found.isEmpty():
-        grouped = connected_components(spark, links.union(found))
+        grouped = component_labels(links.union(found))
 
     labelled = classes.join(grouped.withColumnRenamed("node", "id"), "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component")), F.col("doc_id"))
-    return profiles.join(labelled, "print", "left").select(
+    return profiles.join(dealt_anew(labelled, "component"), "print", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
 
+def _with_centres(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Members with the centre of their band; one that very many texts share is split."""
+    return members.join(dealt_anew(centres, "centre"), "band")
+
+
 def _search_bands(shared: DataFrame, grouped: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that are still missing between the components that meet in a band.
 
@@ -232,7 +237,7 @@ def _search_bands(shared: DataFrame, grouped: DataFrame, sets: DataFrame) -> Dat
         .select("band", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     )
     members = (
-        held.join(mixed, "band")
+        held.join(dealt_anew(mixed, "blocks"), "band")
         .withColumn("block", F.pmod(F.hash("id"), "blocks"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("band", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "id", "component")

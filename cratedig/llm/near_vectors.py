@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.llm.components import connected_components
+from cratedig.operators.graph import component_labels
 from cratedig.sources.kept import keep
 
 MIN_COSINE = 0.95
@@ -158,7 +158,7 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, min_cosine:
     compared = keep(spark, compared, "vector-links")
 
     counts = compared.groupBy("id").agg(F.sum("links").alias("links"))
-    grouped = connected_components(spark, compared.where("other IS NOT NULL").select(F.col("id").alias("a"), F.col("other").alias("b")))
+    grouped = component_labels(compared.where("other IS NOT NULL").select(F.col("id").alias("a"), F.col("other").alias("b")))
     described = classes.join(counts, "id", "left").join(grouped.withColumnRenamed("node", "id"), "id", "left").select(
         "embedding",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

@@ -13,12 +13,12 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from cratedig.llm.words import MergeTable, WordMemo, text_slices
@@ -141,21 +141,6 @@ def piece_codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def encode_pieces(text: Column, path: str) -> Column:
-    """Ids of a text column under the model at ``path``, with an end id; a null text gives the end id alone."""
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = piece_codec(path)
-        for batch in batches:
-            parts = [codec.encode(texts) for texts in text_slices(batch.to_pylist(), SLICE_CHARS)]
-            lengths = [n for _, some in parts for n in some.tolist()]
-            ids = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in parts)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array([0, *accumulate(lengths)], pa.int32()), pa.array(ids))
-
-    return encode(F.coalesce(text, F.lit("")))
-
-
 def decode_pieces(ids: Column, path: str) -> Column:
     """Texts of a column of id arrays; null stays null."""
 
@@ -163,27 +148,34 @@ def decode_pieces(ids: Column, path: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = piece_codec(path)
         for batch in batches:
-            yield pa.array([None if row is None else codec.decode(row.tolist()) for row in _rows(batch)], pa.string())
+            yield pa.array([None if row is None else codec.decode(row) for row in batch.to_pylist()], pa.string())
 
     return decode(ids)
 
 
-def _rows(batch: pa.ListArray) -> Iterator[np.ndarray | None]:
-    """Each list of an Arrow array as numpy, one at a time."""
-    values, offsets = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
-    valid = batch.is_valid().to_numpy(zero_copy_only=False)
-    for i in range(len(batch)):
-        yield values[offsets[i] : offsets[i + 1]] if valid[i] else None
-
-
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """Documents (doc_id, ids, decoded): encoded by the model, then decoded from the ids.
+    """Documents (doc_id, ids, decoded): encoded by the model with an end id, then decoded from the ids.
 
-    Repeated rows are encoded one by one; columns other than ``doc_id`` and
-    ``text`` are ignored.
+    Both happen in one worker, a few texts at a time. A null text gives the end
+    id alone. Repeated rows are encoded one by one; columns other than
+    ``doc_id`` and ``text`` are ignored.
     """
-    encoded = docs.select("doc_id", encode_pieces(F.col("text"), path).alias("ids"))
-    return encoded.select("doc_id", "ids", decode_pieces(F.col("ids"), path).alias("decoded"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = piece_codec(path)
+        for batch in batches:
+            done = 0
+            for texts in text_slices(batch.column("text").to_pylist(), SLICE_CHARS):
+                ids, lengths = codec.encode(texts)
+                ends = np.cumsum(lengths)
+                decoded = [codec.decode(ids[end - n : end].tolist()) for end, n in zip(ends, lengths, strict=True)]
+                lists = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(ids, pa.int32()))
+                columns = [batch.column("doc_id").slice(done, len(texts)), lists, pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"])
+                done += len(texts)
+
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(encode, schema)
 
 
 def default_model() -> str:

@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from cratedig.llm import near_vectors
-from cratedig.llm.components import connected_components
+from cratedig.llm import near_text, near_vectors
 from cratedig.llm.near_text import near_duplicates
+from cratedig.operators.graph import component_labels
+from tests.support import low_skew_limits
 
 
 def smallest_reachable(ids, linked):
@@ -23,10 +25,10 @@ def smallest_reachable(ids, linked):
 
 def test_components_of_chains_stars_and_repeats(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (12, 11), (12, 11), (3, 200), (None, 5)]
-    got = {r.node: r.component for r in connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()}
+    got = {r.node: r.component for r in component_labels(spark.createDataFrame(links, "a long, b long")).collect()}
     real = [x for x in links if None not in x and x[0] != x[1]]
     assert got == smallest_reachable({i for x in real for i in x}, real)
-    assert connected_components(spark, spark.createDataFrame([], "a long, b long")).count() == 0
+    assert component_labels(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 def test_text_groups_equal_brute_force(spark, docs, no_docs):
@@ -85,3 +87,12 @@ def test_scaled_copies_as_pivots_lose_no_link(spark, monkeypatch):
     base = draw.normal(size=8)
     table = spark.createDataFrame([(i, (base * x).tolist()) for i, x in enumerate(draw.uniform(1, 9, 200))], "vec_id long, embedding array<double>")
     assert {r.n_links for r in near_vectors.near_duplicate_vectors(spark, table).collect()} == {199}
+
+
+def test_a_band_of_a_third_of_all_texts_is_split_over_tasks(spark):
+    centres = spark.range(100).select(F.col("id").alias("band"), F.col("id").alias("centre")).groupBy("band").agg(F.min("centre").alias("centre"))
+    members = spark.range(20_000).select("id", F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 100).alias("band"))
+    with low_skew_limits(spark):
+        joined = near_text._with_centres(members, centres)
+        joined.collect()
+        assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()

@@ -5,12 +5,13 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cratedig.llm.byte_tokens import byte_encoder, count_text_tokens, document_token_counts
 from cratedig.llm.id_planes import pack_block, read_id_planes, unpack_block, write_id_planes
-from cratedig.llm.piece_tokens import encode_documents, piece_codec
+from cratedig.llm.piece_tokens import decode_pieces, encode_documents, piece_codec
 
 PARTS = ["a", "the", "é", " ", "  ", "\n", "\t", "\x1c", "\x85", "'s", "<|endoftext|>", "½", "ж", "日本", ".", "!!", "12", "😀",
          " ", "▁", "ing", "_", "a" * 40, "tatata", "ence", "///", "</s>"]
@@ -76,3 +77,8 @@ def test_every_character_before_a_contraction_counts_as_the_library_does(byte_vo
     for i in range(0, len(texts), 100_000):
         some = texts[i : i + 100_000]
         assert count_text_tokens(some, byte_vocabulary).tolist() == [len(e.ids) for e in tokenizer.encode_batch(some, add_special_tokens=False)]
+
+
+def test_stored_ids_decode_to_the_same_texts(docs, piece_model):
+    encoded = encode_documents(docs, piece_model)
+    assert encoded.where(~decode_pieces(F.col("ids"), piece_model).eqNullSafe(F.col("decoded"))).count() == 0
