@@ -12,13 +12,16 @@ from cratedig.sources.kept import keep
 from cratedig.sources.tables import read_export_lines, read_releases
 
 NAMED = "named_columns"
+PLACE = "export_place"
 
 
 def load_exports_by_header(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """The release columns of all records, each value under the name that its file's header gives it.
 
     Of columns with the same name the last one counts. Adds ``named_columns``,
-    the release columns that the file's header names; the others are null.
+    the release columns that the file's header names; the others are null, and
+    so are those that a short record doesn't reach. ``export_place`` puts the
+    records in order: by file name, then by place in the file.
     """
     records = keep(spark, complete_records(lines, "%"), "export-records")
     headers = records.groupBy("file_name").agg(F.min("first_line").alias("header_line"), F.min_by("text", "first_line").alias("header"))
@@ -31,7 +34,7 @@ def load_exports_by_header(spark: SparkSession, lines: DataFrame) -> DataFrame:
         F.array_intersect(F.array(*map(F.lit, RELEASE_COLUMNS)), "names").alias(NAMED),
     )
     rows = records.join(places, "file_name").where("first_line > header_line").withColumn("fields", field_values(F.col("text")))
-    return rows.select(*[F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(RELEASE_COLUMNS)], NAMED)
+    return rows.select(*[F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(RELEASE_COLUMNS)], NAMED, F.struct("file_name", "first_line").alias(PLACE))
 
 
 def export_change_log(spark: SparkSession, releases: DataFrame, exported: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def export_change_log(spark: SparkSession, releases: DataFrame, exported: DataFr
 
 
 def run_load_exports_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_exports_by_header(spark, read_export_lines(spark, data_dir)).drop(NAMED)
+    return load_exports_by_header(spark, read_export_lines(spark, data_dir)).select(*RELEASE_COLUMNS)
 
 
 def run_export_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from cratedig.operators.sampling import sample_by_content, stratified_sample
 from cratedig.operators.synopsis import join_synopsis, sample_size
 from cratedig.schemas import ARTIST_ID, RELEASE_COLUMNS, RELEASED
 from cratedig.session import new_work_dir
-from cratedig.sources.csv_io import csv_scan_schema, csv_sink
+from cratedig.sources.csv_io import csv_scan_schema, csv_scan_split, csv_sink
 from cratedig.sources.kept import keep
 from cratedig.sources.tables import ROW_ID_COLUMNS, read_artists, read_releases, read_releases_with_position
 
@@ -83,3 +83,10 @@ def run_export_release_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "releases-csv")
     csv_sink(read_releases(spark, data_dir), path)
     return csv_scan_schema(spark, path, RELEASE_COLUMNS, header=True)
+
+
+def run_split_release_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the releases table as CSV and read it by its header, each file by several tasks."""
+    path = new_work_dir(spark, "releases-csv")
+    csv_sink(read_releases(spark, data_dir), path)
+    return csv_scan_split(spark, path)

@@ -11,6 +11,11 @@ Conventions, the same on both sides so a written table reads back unchanged:
   reads them back as null and ``''``.
 * ``#`` starts no comment; every column is a string; nothing is inferred.
 
+A scan reads each file in one task, because a quoted field may hold line ends.
+``csv_scan_split`` reads large files by several tasks: their lines are read in
+splits, and the parser of ``sources.dump`` finds out which splits start inside
+quotes.
+
 Output is replaced without deleting anything: every write to a folder becomes
 its next version, and scans of the folder read the newest finished one.
 """
@@ -19,11 +24,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cratedig.sources.kept import committed_folders
+from cratedig.sources.dump import complete_records, field_values
+from cratedig.sources.kept import committed_folders, keep
 
 # What a quoted empty field reads as before it is turned back into ''.
 _QUOTED_EMPTY = "\u0001cratedig-empty\u0001"
@@ -87,6 +93,47 @@ def csv_scan_header(spark: SparkSession, path: str, multi_line: bool = True) ->
     return _restore_empty(reader.csv(_newest(spark, path)))
 
 
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files of any size: file_name, block, line_no, line.
+
+    A block is a split of a file, which one task reads. Line numbers ascend
+    within a file but leave gaps: each counts on from its split's offset, and a
+    split has no more lines than bytes. Only ``\\n`` ends a line.
+    """
+    read = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_as"),
+        F.col("value").alias("line"),
+    )
+    number = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("read_as"))
+    return read.select("file_name", "block", (F.col("block") + number - (F.col("block") == 0).cast("int")).alias("line_no"), "line")
+
+
+def csv_scan_split(spark: SparkSession, path: str, columns: list[str] | None = None, header: bool = True) -> DataFrame:
+    """Read CSV files of any size, each by several tasks.
+
+    Gives the rows of ``csv_scan_schema`` for ``columns``, and without
+    ``columns`` those of ``csv_scan_header``, whose names come from the first
+    file that has a header. Blank lines are skipped. A last record that opens a
+    quote it never closes is left out.
+    """
+    if columns is None and not header:
+        raise ValueError("without a header the columns must be named")
+    records = complete_records(file_lines(spark, _newest(spark, path)), "%").where(F.col("text") != "\r").select(
+        "file_name", "first_line", field_values(F.regexp_replace("text", r"\r\z", ""), empty_as_null=True).alias("fields")
+    )
+    if header:
+        # The header is the first record of a file, so it starts on the first line that isn't blank.
+        records = keep(spark, records, "csv-records")
+        heads = records.groupBy("file_name").agg(F.min("first_line").alias("head"), F.min_by("fields", "first_line").alias("names"))
+        if columns is None:
+            first = heads.orderBy("file_name").first()
+            columns = [name or f"_c{i}" for i, name in enumerate(first.names)] if first else []
+        records = records.join(heads.select("file_name", "head"), "file_name").where("first_line > head")
+    return records.select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(columns)])
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write CSV with a header line as the next version under ``path``.
 
