@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.functions.dates import year_prefix
@@ -37,19 +37,20 @@ UNION ALL SELECT 'years', {RELEASED}[:4], count(DISTINCT {RELEASE_ID}) FROM rele
 
 
 def export_corrections(exported: DataFrame) -> DataFrame:
-    """Everything the exports say about a release in one row per id.
+    """Everything the exports say about a release, as one row per id.
 
-    ``cells`` holds for each release column the last value given, whether any
-    value was more than ``''``, and whether the first record gave one. Records
-    without an id are left out.
+    ``cells`` maps the place of a release column to the last value given for it,
+    whether any value was more than ``''``, and the first record that gave one.
+    ``first`` is the first record of the release. Records without an id are
+    left out.
     """
-    records = filter_not_blank(exported, RELEASE_ID)
-    given = F.min_by(F.array(*[F.col(c).isNotNull() for c in RELEASE_COLUMNS]), PLACE).alias("given_first")
-    last = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col(PLACE))).alias(f"last_{i}") for i, c in enumerate(RELEASE_COLUMNS)]
-    filled = [(F.max(c) != "").alias(f"filled_{i}") for i, c in enumerate(RELEASE_COLUMNS)]
-    grouped = records.groupBy(F.col(RELEASE_ID).alias("id")).agg(given, *last, *filled)
-    cell = lambda i: F.struct(F.col(f"last_{i}").alias("last"), F.col(f"filled_{i}").alias("filled"), F.col("given_first")[i].alias("given_first"))
-    return grouped.select("id", F.array(*map(cell, range(len(RELEASE_COLUMNS)))).alias("cells"))
+    records = filter_not_blank(exported, RELEASE_ID).repartition(RELEASE_ID)
+    given = records.select(F.col(RELEASE_ID).alias("id"), PLACE, F.posexplode(F.array(*RELEASE_COLUMNS)).alias("column", "value"))
+    cells = given.where("value IS NOT NULL").groupBy("id", "column").agg(
+        F.max_by("value", PLACE).alias("last"), (F.max("value") != "").alias("filled"), F.min(PLACE).alias("since")
+    )
+    cell = F.struct("column", F.struct("last", "filled", "since"))
+    return cells.groupBy("id").agg(F.map_from_entries(F.collect_list(cell)).alias("cells"), F.min("since").alias("first"))
 
 
 def apply_corrections(releases: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -58,16 +59,25 @@ def apply_corrections(releases: DataFrame, corrections: DataFrame) -> DataFrame:
     An empty field makes a cell ``''`` but leaves a null as it is. All rows of
     an id are corrected; rows that repeat stay repeated.
     """
-    cell = lambda i: F.col("cells")[i]
-    emptied = lambda i, was_null: (cell(i)["last"] == "") & ~cell(i)["filled"] & was_null
-    corrected = releases.join(corrections, releases[RELEASE_ID] == corrections["id"], "left").select(
-        *[F.when(cell(i)["last"].isNull() | emptied(i, F.col(c).isNull()), F.col(c)).otherwise(cell(i)["last"]).alias(c) for i, c in enumerate(RELEASE_COLUMNS)]
-    )
+
+    def corrected(value: Column, i: Column) -> Column:
+        cell = F.col("cells")[i]
+        stays_null = (cell["last"] == "") & ~cell["filled"] & value.isNull()
+        return F.when(cell.isNull() | stays_null, value).otherwise(cell["last"])
+
+    def first_given(i: Column) -> Column:
+        cell = F.col("cells")[i]
+        return F.when((cell["last"] != "") | cell["filled"] | (cell["since"] == F.col("first")), cell["last"])
+
+    def as_columns(rows: DataFrame, values: Column) -> DataFrame:
+        return rows.select(values.alias("v")).select(*[F.col("v")[i].alias(c) for i, c in enumerate(RELEASE_COLUMNS)])
+
+    matched = releases.join(corrections, releases[RELEASE_ID] == corrections["id"], "left")
     known = releases.select(F.col(RELEASE_ID).alias("id")).distinct()
-    new = corrections.join(known, "id", "left_anti").select(
-        *[F.when(~emptied(i, ~cell(i)["given_first"]), cell(i)["last"]).alias(c) for i, c in enumerate(RELEASE_COLUMNS)]
+    new = corrections.join(known, "id", "left_anti")
+    return as_columns(matched, F.transform(F.array(*RELEASE_COLUMNS), corrected)).union(
+        as_columns(new, F.transform(F.sequence(F.lit(0), F.lit(len(RELEASE_COLUMNS) - 1)), first_given))
     )
-    return corrected.union(new)
 
 
 def report_counts(releases: DataFrame) -> DataFrame:
