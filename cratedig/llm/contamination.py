@@ -27,6 +27,9 @@ from cratedig.sources.kept import keep
 
 WINDOW_WORDS = 10
 
+# Text in a row of the index. Lists of more than half a megabyte would be slow for the JVM to free.
+BLOCK_BYTES = 500_000
+
 # Words of benchmark texts that are searched for at a time; they are sent to every task.
 PORTION_WORDS = 1_000_000
 
@@ -49,7 +52,7 @@ def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     key = TaskContext.get().partitionId() << 33
     for batch in batches:
         ids, done = batch.column("doc_id"), 0
-        for texts in text_slices(batch.column("text").to_pylist()):
+        for texts in text_slices(batch.column("text").to_pylist(), BLOCK_BYTES):
             split = [text.translate(PLAIN).split() for text in texts]
             numbers = defaultdict()
             numbers.default_factory = numbers.__len__
