@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from cratedig.llm import mixing
 
@@ -27,3 +29,14 @@ def test_mixing_keeps_rows_with_null_and_repeated_ids(spark, monkeypatch):
     mixed = corpus_pipeline.mix_sources(spark, docs, "")
     assert mixed.columns == docs.columns
     assert Counter(map(tuple, mixed.collect())) == Counter({tuple(r): 2 for r in docs.collect()})
+
+
+@pytest.mark.parametrize("n", [0, 1, 5])
+def test_whole_run_on_few_documents(spark, tmp_dir, n):
+    line = "The old man said that it was a good day for all of the people in the town, and {} of them went to the sea with him. "
+    docs = table(spark, [(i, "".join(line.format(word) for word in text.split())) for i, text in enumerate(TEXTS[:n])])
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    spark.createDataFrame([(0, 1, 0), (9, 0, None)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    coded = corpus_pipeline.run(spark, tmp_dir)
+    assert coded.columns == ["doc_id", "ids", "decoded"]
+    assert {r.doc_id for r in coded.collect()} <= set(range(n))
