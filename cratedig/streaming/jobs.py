@@ -15,6 +15,7 @@ from cratedig.sources.tables import read_artists
 from cratedig.streaming.counts import credit_id_counts, maintain_counts, name_credit_counts, style_counts
 from cratedig.streaming.runner import release_stream
 from cratedig.streaming.sample import maintain_sample
+from cratedig.streaming.synopsis import maintain_synopsis
 
 RELEASES_FILE = "releases.parquet"
 
@@ -36,3 +37,11 @@ def run_streaming_release_sample(spark: SparkSession, data_dir: str, k: int = 10
     base = new_work_dir(spark, "streaming-release-sample")
     stream = release_stream(spark, data_dir, RELEASES_FILE, with_position=True)
     return maintain_sample(spark, stream, k, seed, os.path.join(base, "state"), os.path.join(base, "checkpoint"))
+
+
+def run_streaming_join_synopsis(spark: SparkSession, data_dir: str, k: int = 1000, seed: int = 42) -> DataFrame:
+    """The artists credited by a release sample that is kept up to date with the stream."""
+    base = new_work_dir(spark, "streaming-join-synopsis")
+    stream = release_stream(spark, data_dir, RELEASES_FILE, with_position=True)
+    artists = read_artists(spark, data_dir)
+    return maintain_synopsis(spark, stream, artists, k, seed, os.path.join(base, "state"), os.path.join(base, "checkpoint"))[1]

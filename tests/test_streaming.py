@@ -5,12 +5,16 @@ import os
 from pyspark.sql import functions as F
 
 from cratedig.operators.sampling import uniform_sample
-from cratedig.schemas import RELEASE_COLUMNS
-from cratedig.sources.tables import ROW_ID_COLUMNS, read_artists, read_releases
-from cratedig.streaming import jobs
+from cratedig.operators.synopsis import join_synopsis
+from cratedig.plans.dump_jobs import load_release_dump
+from cratedig.schemas import ARTIST_ID, RELEASE_COLUMNS
+from cratedig.sources.tables import ROW_ID_COLUMNS, read_artists, read_dump_lines, read_releases
+from cratedig.streaming import dump_load, jobs
 from cratedig.streaming.counts import credit_id_counts, maintain_counts, style_counts
+from cratedig.streaming.dump_load import NOTICE_SCHEMA, load_dump_stream
 from cratedig.streaming.runner import release_stream
 from cratedig.streaming.sample import maintain_sample
+from cratedig.streaming.synopsis import maintain_synopsis
 from tests.support import as_multiset
 
 
@@ -71,19 +75,55 @@ def test_registered_counts_match_sql(spark, sf001):
     assert_same_rows(jobs.run_streaming_credit_country_counts(spark, sf001), CREDIT_COUNTRY_COUNTS_SQL, sf001)
 
 
-def test_export_file_in_parts_is_loaded_whole_and_once(spark, sf001, tmp_dir):
-    from cratedig.plans.dump_jobs import load_release_dump
-    from cratedig.sources.tables import read_dump_lines
-    from cratedig.streaming.dump_load import load_dump_stream
+def announce(lines, landing, delivery, parts=3):
+    """Land the lines of each export file in several parts and write a notice for each file."""
+    names = [r.file_name for r in lines.select("file_name").distinct().collect()]
+    for name in names:
+        lines.where(F.col("file_name") == name).repartition(parts).write.parquet(f"{landing}/{delivery}/{name}")
+    notices = [(name, f"{landing}/{delivery}/{name}") for name in names]
+    lines.sparkSession.createDataFrame(notices, NOTICE_SCHEMA).repartition(len(notices)).write.mode("append").parquet(f"{landing}/notices")
 
+
+def test_export_files_in_parts_are_loaded_whole_and_once(spark, sf001, tmp_dir, monkeypatch):
     lines = read_dump_lines(spark, sf001).where("file_name LIKE 'releases%'")
     landing, table, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "table", "ckpt"))
-    lines.repartition(3).write.parquet(landing)
-    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    load_dump_stream(spark, stream, table, ckpt)
-    lines.limit(50).write.mode("append").parquet(landing)  # part of the lines arrive again
-    got = load_dump_stream(spark, stream, table, ckpt)
+    first = lines.select(F.min("file_name")).collect()[0][0]
+    parsed = []
+    parse = dump_load.parse_dump
+    monkeypatch.setattr(dump_load, "parse_dump", lambda batch, *rest: (
+        parsed.extend(r.file_name for r in batch.select("file_name").distinct().collect()), parse(batch, *rest))[1])
+
+    def load():
+        stream = spark.readStream.schema(NOTICE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing}/notices")
+        return load_dump_stream(spark, stream, table, ckpt)
+
+    announce(lines.where(F.col("file_name") == first), landing, "a")
+    load()
+    # The loaded file arrives again, longer than before, together with the others.
+    longer = lines.where(F.col("file_name") == first).withColumn("line_no", F.col("line_no") + 1_000_000)
+    announce(lines.where(F.col("file_name") == first).unionByName(longer), landing, "b")
+    announce(lines.where(F.col("file_name") != first), landing, "c")
+    got = load()
     assert as_multiset(got.select(*RELEASE_COLUMNS).collect()) == as_multiset(load_release_dump(lines).collect())
+    assert sorted(parsed) == sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+
+
+def test_synopsis_equals_a_rebuilt_one_after_every_batch(spark, sf001, tmp_dir):
+    src, state, ckpt = (os.path.join(tmp_dir, x) for x in ("src", "state", "ckpt"))
+    split_releases(spark, sf001, src, parts=4)
+    artists = read_artists(spark, sf001)
+    for seen in ("0", "[0-1]", "[0-2]", "[0-3]"):  # each run restarts from the saved state
+        stream = release_stream(spark, src, f"part-0000{seen}*.parquet", with_position=True)
+        sample, synopsis = maintain_synopsis(spark, stream, artists, 60, 3, state, ckpt)
+        rebuilt = join_synopsis(sample, ARTIST_ID, artists, ARTIST_ID)
+        assert sample.count() == 60 and synopsis.columns == artists.columns
+        assert as_multiset(synopsis.collect()) == as_multiset(rebuilt.collect())
+
+
+def test_synopsis_of_all_releases(spark, sf0001):
+    artists, releases = read_artists(spark, sf0001), read_releases(spark, sf0001)
+    got = jobs.run_streaming_join_synopsis(spark, sf0001, k=10_000)
+    assert as_multiset(got.collect()) == as_multiset(join_synopsis(releases, ARTIST_ID, artists, ARTIST_ID).collect())
 
 
 def test_attempt_that_was_cut_off_is_passed_over(spark, tmp_dir):
