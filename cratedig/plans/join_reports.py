@@ -28,23 +28,25 @@ from cratedig.schemas import ARTIST_ID, ARTIST_NAME, COUNTRY, GENRE, GROUPS, REL
 from cratedig.sources.tables import read_artists, read_releases
 
 
-def genre_artist(releases: DataFrame, artists: DataFrame, k: int = 20) -> DataFrame:
-    """Top (genre cell, artist name) pairs by distinct releases.
-
-    Null genres and names drop out; '' is kept in both. Namesakes with
-    different ids merge because the group is the name.
-    """
+def genre_artist_releases(releases: DataFrame, artists: DataFrame) -> DataFrame:
+    """(Genre cell, artist name, release id) of every credit; null genres and names drop out."""
     credits = unnest_ids(releases.where(F.col(GENRE).isNotNull()), ARTIST_ID, "artist_id", keep=[GENRE, RELEASE_ID])
     names = (
         artists.where(F.col(ARTIST_NAME).isNotNull())
         .select(F.col(ARTIST_ID).alias("artist_id"), ARTIST_NAME)
         .distinct()
     )
-    counts = (
-        credits.join(names, "artist_id")
-        .groupBy(GENRE, ARTIST_NAME)
-        .agg(F.count_distinct(RELEASE_ID).alias("release_count"))
-    )
+    return credits.join(names, "artist_id").select(GENRE, ARTIST_NAME, RELEASE_ID)
+
+
+def genre_artist(releases: DataFrame, artists: DataFrame, k: int = 20) -> DataFrame:
+    """Top (genre cell, artist name) pairs by distinct releases.
+
+    Null genres and names drop out; '' is kept in both. Namesakes with
+    different ids merge because the group is the name.
+    """
+    credited = genre_artist_releases(releases, artists)
+    counts = credited.groupBy(GENRE, ARTIST_NAME).agg(F.count_distinct(RELEASE_ID).alias("release_count"))
     return top_k(counts, "release_count", [GENRE, ARTIST_NAME], k)
 
 
@@ -75,19 +77,21 @@ def artist_group_counts(artists: DataFrame) -> DataFrame:
     return memberships.groupBy(ARTIST_ID, ARTIST_NAME, GROUPS).agg(F.count_distinct("group_id").alias("cnt_groups"))
 
 
+def group_member_releases(releases: DataFrame, artists: DataFrame) -> DataFrame:
+    """(Artist name, group count, release id) of every credit to an artist who is in a group."""
+    members = artist_group_counts(artists).select(F.col(ARTIST_ID).alias("artist_id"), ARTIST_NAME, "cnt_groups")
+    credited = unnest_ids(releases, ARTIST_ID, "artist_id", keep=[RELEASE_ID], drop_empty=True).distinct()
+    return members.join(credited, "artist_id").select(ARTIST_NAME, "cnt_groups", RELEASE_ID)
+
+
 def artist_groups(releases: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
     """Top group members by distinct releases credited to them directly, with their group count.
 
     Credits to an artist's groups do not count for the artist. Namesakes merge
     only when their group counts are equal; null and '' names are kept.
     """
-    members = artist_group_counts(artists).select(F.col(ARTIST_ID).alias("artist_id"), ARTIST_NAME, "cnt_groups")
-    credited = unnest_ids(releases, ARTIST_ID, "artist_id", keep=[RELEASE_ID], drop_empty=True).distinct()
-    counts = (
-        members.join(credited, "artist_id")
-        .groupBy(ARTIST_NAME, "cnt_groups")
-        .agg(F.count_distinct(RELEASE_ID).alias("total_releases"))
-    )
+    credited = group_member_releases(releases, artists)
+    counts = credited.groupBy(ARTIST_NAME, "cnt_groups").agg(F.count_distinct(RELEASE_ID).alias("total_releases"))
     return top_k(counts, "total_releases", [ARTIST_NAME, "cnt_groups"], k)
 
 
