@@ -4,10 +4,11 @@ On unit vectors a cosine of at least 0.95 is a distance of at most
 sqrt(2 - 2 * 0.95). Every vector lives in the cell of its nearest pivot. A
 vector nearer to pivot p than to q has no neighbour across if it is further
 than that distance from the plane between them, which follows from its
-distances to both; otherwise it also visits the cell of q. Each cell then
-compares its visitors and residents on its own, so every linked pair is found
-once from either side. Vectors of different lengths have pivots and cells of
-their own and are never compared.
+distances to both. Of two cells with such border vectors, only one is visited by
+those of the other. Each cell then compares its residents with one another and
+with its visitors, so every linked pair is found once and counts for both
+sides. Vectors of different lengths have pivots and cells of their own and are
+never compared.
 
 How much that saves depends on the data. Clustered vectors visit few cells;
 vectors spread evenly over many dimensions visit most, and the join then
@@ -77,6 +78,9 @@ def _assign(pivots: dict[int, np.ndarray], min_cosine: float):
                 beyond = square - square[np.arange(len(home)), home][:, None]
                 # Pivots that coincide have no distance to scale the slack by.
                 row, cell = np.nonzero(beyond <= 2 * reach * between[width][home] + DISTANCE_SLACK)
+                # Which of two cells is visited alternates, so that each has about as many visitors.
+                visits = (cell == home[row]) | ((cell > home[row]) == ((cell + home[row]) % 2 == 0))
+                row, cell = row[visits], cell[visits]
                 yield placed(alike.take(pa.array(row)), np.full(len(row), width), cell, cell == home[row])
 
     return assign
@@ -86,11 +90,14 @@ def _compare(min_cosine: float):
     schema = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("other", pa.int64())])
 
     def compare(table: pa.Table) -> pa.Table:
-        """Per visitor the number of linked residents, and links that connect what the block connects."""
+        """Per vector the number of links found here, and links that connect what the block connects."""
         target = table.column("target").to_numpy()
         resident, visitor = (table.filter(pa.array(side)) for side in (target, ~target))
-        ids, others, copies = visitor.column("id").to_numpy(), resident.column("id").to_numpy(), resident.column("copies").to_numpy()
-        out_id, out_links, out_other = [], [], []
+        ids, others = visitor.column("id").to_numpy(), resident.column("id").to_numpy()
+        copies_x, copies_y = visitor.column("copies").to_numpy(), resident.column("copies").to_numpy()
+        at_home = visitor.column("home").to_numpy()
+        links_x, links_y = np.zeros(len(ids), np.int64), np.zeros(len(others), np.int64)
+        ends = []
         if len(ids) and len(others):
             x, y = _matrix(visitor.column("embedding")), _matrix(resident.column("embedding"))
             short = y.astype(np.float32).T
@@ -99,23 +106,25 @@ def _compare(min_cosine: float):
             for start in range(0, len(ids), 256):
                 row, col = np.nonzero(x[start : start + 256].astype(np.float32) @ short >= min_cosine - COSINE_SLACK)
                 row += start
+                # Two residents meet from either side; one of the two counts.
+                once = ~at_home[row] | (ids[row] < others[col])
+                row, col = row[once], col[once]
                 exact = np.concatenate([np.einsum("ij,ij->i", x[row[k : k + 100_000]], y[col[k : k + 100_000]]) for k in range(0, max(len(row), 1), 100_000)])
-                linked = (exact >= min_cosine) & (ids[row] != others[col])
-                row, col = row[linked], col[linked]
-                found, first = np.unique(row, return_index=True)
-                out_id += ids[found].tolist()
-                out_links += (np.add.reduceat(copies[col], first) if len(first) else copies[:0]).tolist()
-                out_other += [None] * len(found)
+                row, col = row[exact >= min_cosine], col[exact >= min_cosine]
+                np.add.at(links_x, row, copies_y[col])
+                np.add.at(links_y, col, copies_x[row])
                 while len(row):
                     apart = label[place_x[row]] != label[place_y[col]]
                     row, col = row[apart], col[apart]
                     if len(row):
                         a, b = label[place_x[row[0]]], label[place_y[col[0]]]
                         label[label == a] = b
-                        out_id.append(ids[row[0]])
-                        out_links.append(0)
-                        out_other.append(others[col[0]])
-        return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in (out_id, out_links, out_other)], schema=schema)
+                        ends.append((ids[row[0]], others[col[0]]))
+        a, b = np.array(ends, np.int64).reshape(-1, 2).T
+        out_id = np.concatenate([ids[links_x > 0], others[links_y > 0], a])
+        out_links = np.concatenate([links_x[links_x > 0], links_y[links_y > 0], np.zeros(len(a), np.int64)])
+        out_other = pa.chunked_array([pa.nulls(len(out_id) - len(b), pa.int64()), pa.array(b)])
+        return pa.Table.from_arrays([pa.chunked_array([out_id]), pa.chunked_array([out_links]), out_other], schema=schema)
 
     return compare
 
@@ -148,12 +157,15 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, min_cosine:
         ),
         "vector-cells",
     )
-    # Large cells are cut into blocks, and every block of residents meets every block of visitors.
-    blocks = placed.groupBy("width", "cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    dealt = placed.join(blocks, ["width", "cell"]).withColumn("own", F.pmod(F.hash("id"), "blocks")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["width", "cell", "id", "copies", "embedding"]
-    residents = dealt.where("home").select(*columns, F.col("own").alias("i"), F.col("with").alias("j"), F.lit(True).alias("target"))
-    visitors = dealt.select(*columns, F.col("with").alias("i"), F.col("own").alias("j"), F.lit(False).alias("target"))
+    # Residents and visitors of large cells are cut into blocks, and every block of one meets every block of the other.
+    blocks_of = lambda rows: F.ceil(rows / BLOCK_VECTORS).cast("int")
+    blocks = placed.groupBy("width", "cell").agg(blocks_of(F.count_if("home")).alias("resident_blocks"), blocks_of(F.count("*")).alias("visitor_blocks"))
+    dealt = placed.join(blocks.where("resident_blocks > 0"), ["width", "cell"])
+    own = lambda count: F.pmod(F.hash("id"), count)
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["width", "cell", "id", "copies", "home", "embedding"]
+    residents = dealt.where("home").select(*columns, own("resident_blocks").alias("i"), every("visitor_blocks").alias("j"), F.lit(True).alias("target"))
+    visitors = dealt.select(*columns, every("resident_blocks").alias("i"), own("visitor_blocks").alias("j"), F.lit(False).alias("target"))
     compared = residents.union(visitors).groupBy("width", "cell", "i", "j").applyInArrow(_compare(min_cosine), "id bigint, links bigint, other bigint")
     compared = keep(spark, compared, "vector-links")
 
