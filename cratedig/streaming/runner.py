@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cratedig.schemas import RELEASE_SCHEMA
 from cratedig.sources.kept import committed_folders
+from cratedig.sources.tables import table_path
 
 BATCH_ID = "batch_id"
 ATTEMPT = "attempt"
@@ -31,6 +32,14 @@ def release_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", fi
     return df
 
 
+def stored_release_stream(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
+    """The stored releases table read as a stream, whether it is one Parquet file or a folder of them."""
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "releases"))
+    stored = table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table)
+    folder, glob = (table, "*") if stored.isDirectory() else (table.getParent(), table.getName())
+    return release_stream(spark, folder.toString(), glob, with_position=with_position)
+
+
 def write_versioned(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's result to a new folder ``batch_id=<id>/attempt=<unique>``.
 

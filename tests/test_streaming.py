@@ -67,6 +67,12 @@ def test_registered_streaming_jobs_run_on_the_table(spark, sf0001):
     assert sample.count() == 40 and sample.columns == RELEASE_COLUMNS
 
 
+def test_style_counts_of_a_table_in_several_files(spark, sf0001, tmp_dir):
+    releases = split_releases(spark, sf0001, os.path.join(tmp_dir, "releases.parquet"))
+    got = jobs.run_streaming_style_counts(spark, tmp_dir)
+    assert as_multiset(got.collect()) == as_multiset(style_counts(releases).collect())
+
+
 def test_registered_counts_match_sql(spark, sf001):
     from cratedig.streaming.counts import CREDIT_COUNTRY_COUNTS_SQL, STYLE_COUNTS_SQL
     from tests.support import assert_same_rows
