@@ -10,7 +10,7 @@ from cratedig.plans.dump_jobs import load_release_dump
 from cratedig.schemas import ARTIST_ID, RELEASE_COLUMNS
 from cratedig.sources.tables import ROW_ID_COLUMNS, read_artists, read_dump_lines, read_releases
 from cratedig.streaming import dump_load, jobs
-from cratedig.streaming.counts import credit_id_counts, maintain_counts, style_counts
+from cratedig.streaming.counts import credit_id_counts, maintain_counts, name_credit_counts, style_counts
 from cratedig.streaming.dump_load import NOTICE_SCHEMA, load_dump_stream
 from cratedig.streaming.runner import release_stream
 from cratedig.streaming.sample import maintain_sample
@@ -73,6 +73,14 @@ def test_style_counts_of_a_table_in_several_files(spark, sf0001, tmp_dir):
     assert as_multiset(got.collect()) == as_multiset(style_counts(releases).collect())
 
 
+def test_credit_country_counts_of_tables_in_several_files(spark, sf0001, tmp_dir):
+    releases = split_releases(spark, sf0001, os.path.join(tmp_dir, "releases.parquet"))
+    artists = read_artists(spark, sf0001)
+    artists.repartition(3).write.parquet(os.path.join(tmp_dir, "artists.parquet"))
+    got = jobs.run_streaming_credit_country_counts(spark, tmp_dir)
+    assert as_multiset(got.collect()) == as_multiset(name_credit_counts(credit_id_counts(releases), artists).collect())
+
+
 def test_registered_counts_match_sql(spark, sf001):
     from cratedig.streaming.counts import CREDIT_COUNTRY_COUNTS_SQL, STYLE_COUNTS_SQL
     from tests.support import assert_same_rows
