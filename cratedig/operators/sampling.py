@@ -29,6 +29,11 @@ from cratedig.sources.kept import keep
 
 # Copies of one row that are numbered in one array.
 COPIES_PER_BLOCK = 1_000_000
+# Marks are kept in bitmaps of this many bits, the size of Spark's bitmap functions.
+BITMAP_BITS = 32_768
+# Bits for each marked row, and the most bitmaps that are sent to every task (32 MB).
+BITS_PER_ROW = 64
+MAX_BITMAPS = 8_192
 
 _P = "_sample_priority"
 _B = "_sample_bucket"
@@ -111,6 +116,20 @@ def uniform_sample(df: DataFrame, k: int, seed: int, id_columns: Sequence[str],
     return df.where(sample_condition(df, k, seed, id_columns, bits)[0])
 
 
+def _rows_near(df: DataFrame, marked: DataFrame, hash_column: str, n_marked: int) -> DataFrame:
+    """The rows of ``df`` whose hash is in ``marked``, and a few others that share a mark with one of those.
+
+    The marks are bitmaps of bounded size that every task gets, so ``df`` is
+    filtered where it is read. With very many marked rows more others pass.
+    """
+    bits = BITMAP_BITS * min(MAX_BITMAPS, n_marked * BITS_PER_ROW // BITMAP_BITS + 1)
+    mark = F.pmod(hash_column, F.lit(bits).cast("bigint")) + 1
+    bitmap, bit = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    bitmaps = marked.groupBy(bitmap.alias("_bitmap")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return df.join(F.broadcast(bitmaps), (bitmap == F.col("_bitmap")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)).select(df.columns)
+
+
 def sample_by_content(df: DataFrame, k: int | Callable[[int], int], seed: int, place: Sequence[str]) -> tuple[DataFrame, int, int]:
     """Like ``uniform_sample``, for rows that nothing but their values identifies; also returns n and the sample size.
 
@@ -121,33 +140,27 @@ def sample_by_content(df: DataFrame, k: int | Callable[[int], int], seed: int, p
     and are not returned.
 
     Copies are counted per 128-bit hash of the row, combined before the
-    shuffle. Rows without copies are then chosen by a filter; only the drawn
-    ones are checked against the repeated contents.
+    shuffle. Whole rows are joined to the drawn candidates only after all rows
+    but those, and a few more, have been filtered out by their place.
     """
     columns = [c for c in df.columns if c not in place]
     nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
-    marked = df.withColumns({
-        "_content_a": F.xxhash64(F.lit(1), nulls, *columns),
-        "_content_b": F.xxhash64(F.lit(2), nulls, *columns),
-        "_place": F.xxhash64(*place),
-    })
-    content = ["_content_a", "_content_b"]
-    counted = marked.groupBy(*content).agg(F.count("*").alias("_copies"), F.min("_place").alias("_place"))
+    content = {"_content_a": F.xxhash64(F.lit(1), nulls, *columns), "_content_b": F.xxhash64(F.lit(2), nulls, *columns)}
+    placed = df.withColumn("_place", F.xxhash64(*place))
+    counted = placed.withColumns(content).groupBy(*content).agg(F.count("*").alias("_copies"), F.min("_place").alias("_place"))
     contents = keep(df.sparkSession, counted, "row-contents")
     block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / COPIES_PER_BLOCK)))
     first = F.col("_block") * COPIES_PER_BLOCK + 1
     copy = F.explode(F.sequence(first, F.least("_copies", first + COPIES_PER_BLOCK - 1)))
     candidates = contents.withColumn("_block", block).withColumn("_copy", copy)
     drawn, n, size = sample_condition(candidates, k, seed, [*content, "_copy"])
+    if size in (0, n):
+        return df.where(F.lit(size > 0)).select(*columns), n, size
 
-    repeated = candidates.where("_copies > 1").where(drawn).groupBy(*content, "_place").agg(F.count("*").alias("_times"))
-    several = contents.where("_copies > 1").select(*content, F.lit(True).alias("_several"))
-    rows = (
-        marked.withColumn("_copy", F.lit(1).cast("bigint"))
-        .join(repeated, [*content, "_place"], "left").where(F.col("_times").isNotNull() | drawn)
-        .join(several, content, "left").where("_times IS NOT NULL OR _several IS NULL")
-    )
-    times = F.sequence(F.lit(1).cast("bigint"), F.coalesce("_times", F.lit(1)))
+    chosen = candidates.where(drawn).groupBy(*content, "_place").agg(F.count("*").alias("_times"))
+    chosen = keep(df.sparkSession, chosen, "drawn-contents")
+    rows = _rows_near(placed, chosen, "_place", size).withColumns(content).join(chosen, [*content, "_place"])
+    times = F.sequence(F.lit(1).cast("bigint"), "_times")
     return rows.withColumn("_copy", F.explode(times)).select(*columns), n, size
 
 

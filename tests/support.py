@@ -61,3 +61,15 @@ def low_skew_limits(spark):
     finally:
         for k, v in previous.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def shuffled_rows(node):
+    """Rows that each shuffle of an executed plan has written."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(node.plan())
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+    children = node.children()
+    return own + [n for i in range(children.size()) for n in shuffled_rows(children.apply(i))]

@@ -15,7 +15,7 @@ from cratedig.schemas import FORMAT, RELEASE_COLUMNS, STYLE
 from cratedig.sources.csv_io import csv_scan_schema, csv_sink
 from cratedig.sources.tables import read_artists, read_releases
 from cratedig.streaming.counts import CREDIT_COUNTRY_COUNTS_SQL
-from tests.support import as_multiset, duck_rows
+from tests.support import as_multiset, duck_rows, low_skew_limits, shuffled_rows
 
 
 def rows_table(spark, n, partitions):
@@ -74,6 +74,16 @@ def test_copies_of_a_row_are_candidates_of_their_own(spark, monkeypatch):
     assert sample_by_content(table.limit(0), 5, 1, ["place"])[0].count() == 0
 
 
+def test_only_sampled_rows_are_shuffled_whole(spark):
+    values = spark.range(20_000).select(F.when(F.col("id") % 4 == 0, F.col("id") % 50).otherwise(F.col("id")).alias("x"))
+    table = values.withColumn("place", F.monotonically_increasing_id())
+    with low_skew_limits(spark):
+        drawn, _, size = sample_by_content(table, 200, 1, ["place"])
+        assert len(drawn.collect()) == size == 200
+        rows = shuffled_rows(drawn._jdf.queryExecution().executedPlan())
+    assert rows and max(rows) < 1_000
+
+
 def test_sample_survives_rewriting_the_table(spark, sf0001, tmp_dir):
     read_releases(spark, sf0001).repartition(5).write.parquet(os.path.join(tmp_dir, "releases.parquet"))
     here, there = (sj.draw_release_sample(spark, folder, k=90).rows.collect() for folder in (sf0001, tmp_dir))
