@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cratedig.sources.dump import complete_records, field_values
+from cratedig.sources.dump import field_values, join_pieces, record_pieces
 from cratedig.sources.kept import committed_folders, keep
 
 # What a quoted empty field reads as before it is turned back into ''.
@@ -120,17 +120,21 @@ def csv_scan_split(spark: SparkSession, path: str, columns: list[str] | None = N
     """
     if columns is None and not header:
         raise ValueError("without a header the columns must be named")
-    records = complete_records(file_lines(spark, _newest(spark, path)), "%").where(F.col("text") != "\r").select(
-        "file_name", "first_line", field_values(F.regexp_replace("text", r"\r\z", ""), empty_as_null=True).alias("fields")
-    )
+    pieces = record_pieces(file_lines(spark, _newest(spark, path)), "%").where("shared OR text NOT IN ('', '\\r')")
+    values = field_values(F.regexp_replace("text", r"\r\z", ""), empty_as_null=True)
+    pieces = keep(spark, pieces.select(
+        "file_name", "first_line", "line_no", "shared", F.when(F.col("shared"), F.col("text")).alias("text"), F.when(~F.col("shared"), values).alias("fields"),
+    ), "csv-records")
+    joined = join_pieces(pieces.where("shared")).where("text NOT IN ('', '\\r')")
+    records = pieces.where("NOT shared").select("file_name", "first_line", "fields").union(joined.select("file_name", "first_line", values))
     if header:
         # The header is the first record of a file, so it starts on the first line that isn't blank.
-        records = keep(spark, records, "csv-records")
         heads = records.groupBy("file_name").agg(F.min("first_line").alias("head"), F.min_by("fields", "first_line").alias("names"))
         if columns is None:
             first = heads.orderBy("file_name").first()
             columns = [name or f"_c{i}" for i, name in enumerate(first.names)] if first else []
-        records = records.join(heads.select("file_name", "head"), "file_name").where("first_line > head")
+        # One row per file, so records stay where they are.
+        records = records.join(F.broadcast(heads.select("file_name", "head")), "file_name").where("first_line > head")
     return records.select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(columns)])
 
 

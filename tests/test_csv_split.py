@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratedig.sources import csv_io
+from tests.support import low_skew_limits, shuffled_rows
 
 # Cells made up for the test: quotes, commas and line ends inside fields, null and ''.
 CELLS = ["plain", None, "", 'a "quoted" word', "two\nlines", ",", '"', "\n\n", "ends with \\", "# no comment", " padded ", "[\"Rock\",\"Pop\"]", "ü\r\nx"]
@@ -44,3 +45,13 @@ def test_split_scan_of_windows_line_ends_and_broken_ends(spark, tmp_dir):
     assert sorted(map(tuple, csv_io.csv_scan_split(spark, tmp_dir).collect())) == [("1", "a\r\nb"), ("2", None), ("3", "")]
     with pytest.raises(ValueError):
         csv_io.csv_scan_split(spark, tmp_dir, header=False)
+
+
+def test_parsed_records_are_not_shuffled(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "numbers")
+    csv_io.csv_sink(spark.range(5_000).select(F.col("id").cast("string"), F.lit("a\nb").alias("text")).repartition(3), path)
+    with low_skew_limits(spark):
+        read = csv_io.csv_scan_split(spark, path)
+        assert len(read.collect()) == 5_000
+        written = shuffled_rows(read._jdf.queryExecution().executedPlan())
+    assert written and max(written) < 100
